@@ -13,16 +13,18 @@ from featurelab.functions.columns import period_suffix
 def rule_condition(rules: Mapping[str, object]) -> Column:
     """AND of exact tests: a scalar means ``==``, a list or tuple means ``IN``.
 
-    Comparisons are exact, so case and spaces matter and NULL never qualifies.
+    Comparisons are exact, so case and spaces matter; a NULL test result
+    drops the row in a filter.  Plain comparisons let Parquet scans skip row
+    groups by their statistics.
     """
-    cond = F.lit(True)
+    cond = None
     for col, want in rules.items():
         if isinstance(want, (list, tuple, set, frozenset)):
             test = F.col(col).isin(list(want))
         else:
             test = F.col(col) == F.lit(want)
-        cond = cond & F.coalesce(test, F.lit(False))
-    return cond
+        cond = test if cond is None else cond & test
+    return F.lit(True) if cond is None else cond
 
 
 def cohort_filter(df: DataFrame, rules: Mapping[str, object]) -> DataFrame:
@@ -37,7 +39,7 @@ def exclude_codes(df: DataFrame, col: str, codes: Iterable[str]) -> DataFrame:
 
 def exclude_terms(df: DataFrame, period: str, suffixes: Sequence[str]) -> DataFrame:
     """Drop rows whose period suffix (characters 5-6) is in ``suffixes``."""
-    return df.where(F.coalesce(~period_suffix(period).isin(list(suffixes)), F.lit(False)))
+    return df.where(~period_suffix(period).isin(list(suffixes)))
 
 
 def drop_missing(df: DataFrame, col: str) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from featurelab.functions.columns import period_suffix
-from featurelab.operators.cohorts import cohort_filter
+from featurelab.operators.cohorts import cohort_filter, exclude_terms
 from featurelab.operators.latest import latest_per_key
 from featurelab.operators.sizing import broadcast_if_small
 from featurelab.plans.rules import GRADE_KEY, INSTITUTIONAL_TERM_END, SUMMER_SUFFIXES
@@ -30,18 +29,19 @@ TERM_GPA_COLUMNS = (
     "activity_date",
 )
 
-# Version order of a grade key: newest load, then the greatest gpa (NULL
-# lowest), then the smallest student number (NULL last).
-VERSION_ORDER = (
-    F.col("activity_date").desc_nulls_last(),
-    F.col("gpa").desc_nulls_last(),
-    F.col("id").asc_nulls_last(),
-)
+def version_order() -> list:
+    """Version order of a grade key: newest load, then the greatest gpa (NULL
+    lowest), then the smallest student number (NULL last)."""
+    return [
+        F.col("activity_date").desc_nulls_last(),
+        F.col("gpa").desc_nulls_last(),
+        F.col("id").asc_nulls_last(),
+    ]
 
 
 def term_gpa_upsert(grades: DataFrame) -> DataFrame:
     """Current state: one row per grade key, its newest version."""
-    return latest_per_key(grades.select(*TERM_GPA_COLUMNS), list(GRADE_KEY), list(VERSION_ORDER))
+    return latest_per_key(grades.select(*TERM_GPA_COLUMNS), list(GRADE_KEY), version_order())
 
 
 def merge_grade_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -106,9 +106,7 @@ def term_sequence(grades: DataFrame) -> DataFrame:
     earlier periods; the distinct that follows reuses the window's
     partitioning, so the whole query shuffles once.
     """
-    rows = cohort_filter(grades, INSTITUTIONAL_TERM_END).where(
-        F.coalesce(~period_suffix("academic_period").isin(list(SUMMER_SUFFIXES)), F.lit(False))
-    )
+    rows = exclude_terms(cohort_filter(grades, INSTITUTIONAL_TERM_END), "academic_period", SUMMER_SUFFIXES)
     w = Window.partitionBy("person_uid").orderBy(F.col("academic_period").asc_nulls_last())
     return (
         rows.select("person_uid", "academic_period")
