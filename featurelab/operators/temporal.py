@@ -53,7 +53,7 @@ def min_support(df: DataFrame, count: str, above: int = 25) -> DataFrame:
 
 def prior_mean(
     df: DataFrame,
-    group: str,
+    group: str | Sequence[str],
     period: str,
     entity: str,
     value: str,
@@ -63,42 +63,46 @@ def prior_mean(
 ) -> DataFrame:
     """Time-ordered target encoding.
 
-    For each (group, period) present in ``df`` (NULL groups dropped): the
-    number of distinct ``entity`` among rows of the group with a strictly
-    earlier period, and the mean of ``value`` over those rows (every row
-    counts, NULL values skipped, NULL when none is known).  With ``above``,
-    only groups whose count exceeds it are kept.
+    For each (group, period) present in ``df`` (rows with a NULL group column
+    dropped): the number of distinct ``entity`` among rows of the group with a
+    strictly earlier period, and the mean of ``value`` over those rows (every
+    row counts, NULL values skipped, NULL when none is known).  With
+    ``above``, only groups whose count exceeds it are kept.  ``group`` may be
+    several columns.
 
     Plan: two partial aggregations (sums per group and period; first period
     per group and entity), a join of the two small results, then running
     totals over ``rowsBetween(unboundedPreceding, -1)`` in a window holding
-    one row per period of the group.
+    one row per period of the group.  Nothing is quadratic and no window
+    holds a group's rows, so a group with a third of all rows is one
+    partial-aggregation key like any other.
     """
-    base = df.where(F.col(group).isNotNull()).select(group, period, entity, value)
-    sums = base.groupBy(group, period).agg(
+    groups = [group] if isinstance(group, str) else list(group)
+    base = df
+    for g in groups:
+        base = base.where(F.col(g).isNotNull())
+    base = base.select(*groups, period, entity, value)
+    sums = base.groupBy(*groups, period).agg(
         F.sum(value).alias("__sum"), F.count(value).alias("__n")
     )
     firsts = (
         base.where(F.col(entity).isNotNull())
-        .groupBy(group, entity)
+        .groupBy(*groups, entity)
         .agg(F.min(period).alias(period))
-        .groupBy(group, period)
+        .groupBy(*groups, period)
         .agg(F.count(F.lit(1)).alias("__new"))
     )
-    per_period = sums.join(firsts, [group, period], "left")
+    per_period = sums.join(firsts, [*groups, period], "left")
     w = (
-        Window.partitionBy(group)
+        Window.partitionBy(*groups)
         .orderBy(F.col(period).asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    out = (
-        per_period.where(F.col(period).isNotNull())
-        .select(
-            period,
-            group,
-            F.coalesce(F.sum("__new").over(w), F.lit(0)).cast("bigint").alias(count_name),
-            _mean(F.sum("__sum").over(w), F.sum("__n").over(w)).alias(mean_name),
-        )
+    out = per_period.where(F.col(period).isNotNull()).select(
+        period,
+        *groups,
+        F.coalesce(F.sum("__new").over(w), F.lit(0)).cast("bigint").alias(count_name),
+        _mean(F.sum("__sum").over(w), F.sum("__n").over(w)).alias(mean_name),
     )
     if above is not None:
         out = min_support(out, count_name, above)

@@ -10,10 +10,12 @@ Stages:
 
 1. ``entering_cohort`` and ``latest_high_school``: one school per person.
 2. ``first_term_history``: the first-term grade rows the means average.
-3. ``school_prior_mean`` / ``cluster_prior_mean`` / ``nation_prior_mean``:
-   running totals over strictly earlier periods (no pairwise self-join).
-4. ``*_gpa_asof``: the newest value at or before each period (a union and a
-   carried-forward window, no inequality join).
+3. ``level_prior_means``: for school, cluster and nation at once (rows in
+   long form keyed by level and group), running totals over strictly earlier
+   periods, with no pairwise self-join.
+4. ``level_asof``: the newest value at or before each period for every
+   level at once (a union and a carried-forward window, no spine inequality
+   join), pivoted back to one column per level.
 5. ``school_history_features``: fall back school -> cluster -> nation.
 """
 
@@ -27,7 +29,7 @@ from featurelab.functions.columns import baseline_gap, fallback_value, parse_dec
 from featurelab.operators.cohorts import cohort_filter, exclude_codes, exclude_terms
 from featurelab.operators.latest import latest_per_key
 from featurelab.operators.sizing import broadcast_if_small
-from featurelab.operators.temporal import asof_join, mapped_asof_join, period_spine, prior_mean
+from featurelab.operators.temporal import asof_join, period_spine, prior_mean
 from featurelab.plans.rules import (
     COHORT_PROFILE_RULES,
     HIGH_SCHOOL_TYPE,
@@ -134,29 +136,69 @@ def school_cohort_stats(history: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ stage 3
 
+# Levels of the fallback hierarchy and the history column naming each group.
+LEVEL_COLUMNS = {"school": "institution", "cluster": "cluster", "nation": "hs_nation"}
+LEVELS = tuple(LEVEL_COLUMNS)
+LEVEL = "level"
+GROUP = "group_code"
+
+
+def level_history(history: DataFrame, levels=LEVELS) -> DataFrame:
+    """History rows in long form, once per level: (level, group_code, person, period, gpa)."""
+    parts = [
+        history.where(F.col(LEVEL_COLUMNS[lv]).isNotNull()).select(
+            F.lit(lv).alias(LEVEL),
+            F.col(LEVEL_COLUMNS[lv]).alias(GROUP),
+            "person_uid",
+            PERIOD,
+            "first_term_gpa",
+        )
+        for lv in levels
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
-def school_prior_mean(history: DataFrame, above: int | None = MIN_PRIOR_STUDENTS) -> DataFrame:
-    """Count and mean first-term GPA of earlier entrants per school and period."""
+
+def level_prior_means(
+    history: DataFrame, levels=LEVELS, above: int | None = MIN_PRIOR_STUDENTS
+) -> DataFrame:
+    """Prior count and mean per (level, group_code, period), all levels in one pass."""
     return prior_mean(
-        history, "institution", PERIOD, "person_uid", "first_term_gpa",
-        mean_name="hs_inst_gpa", above=above,
+        level_history(history, levels),
+        [LEVEL, GROUP],
+        PERIOD,
+        "person_uid",
+        "first_term_gpa",
+        count_name="number_of_students",
+        mean_name="mean_gpa",
+        above=above,
+    )
+
+
+def _one_level(history: DataFrame, level: str, mean_name: str, above) -> DataFrame:
+    return level_prior_means(history, [level], above).select(
+        PERIOD,
+        F.col(GROUP).alias(LEVEL_COLUMNS[level]),
+        "number_of_students",
+        F.col("mean_gpa").alias(mean_name),
     )
 
 
+def school_prior_mean(history: DataFrame, above: int | None = MIN_PRIOR_STUDENTS) -> DataFrame:
+    """Count and mean first-term GPA of earlier entrants per school and period."""
+    return _one_level(history, "school", "hs_inst_gpa", above)
+
+
 def cluster_prior_mean(history: DataFrame, above: int | None = MIN_PRIOR_STUDENTS) -> DataFrame:
     """As ``school_prior_mean`` per cluster; small schools still count here."""
-    return prior_mean(
-        history, "cluster", PERIOD, "person_uid", "first_term_gpa",
-        mean_name="cluster_inst_gpa", above=above,
-    )
+    return _one_level(history, "cluster", "cluster_inst_gpa", above)
 
 
 def nation_prior_mean(history: DataFrame, above: int | None = MIN_PRIOR_STUDENTS) -> DataFrame:
     """As ``school_prior_mean`` per high-school nation."""
-    return prior_mean(
-        history, "hs_nation", PERIOD, "person_uid", "first_term_gpa",
-        mean_name="nation_inst_gpa", above=above,
-    )
+    return _one_level(history, "nation", "nation_inst_gpa", above)
 
 
 def school_prior_stats_unfiltered(history: DataFrame) -> DataFrame:
@@ -175,50 +217,93 @@ def school_period_spine(calendar: DataFrame, institution: DataFrame) -> DataFram
     ).select("academic_period", "institution")
 
 
-def school_gpa_asof(pairs: DataFrame, school_means: DataFrame) -> DataFrame:
+def level_mapping(pairs: DataFrame, clusters: DataFrame, institution: DataFrame, levels=LEVELS) -> DataFrame:
+    """Each (institution, academic_period) pair with the groups it belongs to at
+    each level: itself, each of its clusters (repeats once), its nation."""
+    keys = pairs.select("institution", "academic_period")
+    parts = []
+    if "school" in levels:
+        parts.append(keys.select(
+            "institution", "academic_period", F.lit("school").alias(LEVEL), F.col("institution").alias(GROUP)
+        ))
+    maps = []
+    if "cluster" in levels:
+        maps.append(clusters.select("institution", F.lit("cluster").alias(LEVEL), F.col("cluster").alias(GROUP)))
+    if "nation" in levels:
+        maps.append(institution.select("institution", F.lit("nation").alias(LEVEL), F.col("nation").alias(GROUP)))
+    if maps:
+        m = maps[0]
+        for x in maps[1:]:
+            m = m.unionByName(x)
+        m = broadcast_if_small(m.where(F.col(GROUP).isNotNull() & F.col("institution").isNotNull()).distinct())
+        parts.append(keys.join(m, "institution", "inner").select(
+            "institution", "academic_period", LEVEL, GROUP
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def level_asof(
+    pairs: DataFrame,
+    history: DataFrame,
+    clusters: DataFrame,
+    institution: DataFrame,
+    levels=LEVELS,
+) -> DataFrame:
+    """For each pair and level, the newest prior mean of its groups at or before
+    the period (ties between a school's clusters go to the smallest code).
+
+    The as-of step runs on distinct (level, group, period) points, so a nation
+    holding most schools adds one row per period to its window; the answer is
+    joined back to the schools by equality.  Output: institution,
+    academic_period, level, group_code, number_of_students, mean_gpa (the
+    mean may be NULL when the newest row has no known GPA).
+    """
+    means = level_prior_means(history, levels)
+    mapped = level_mapping(pairs, clusters, institution, levels)
+    points = mapped.select(LEVEL, GROUP, "academic_period").distinct()
+    looked = asof_join(
+        points, means, [LEVEL, GROUP], "academic_period", PERIOD,
+        ["number_of_students", "mean_gpa"], matched_time="__matched",
+    ).where(F.col("__matched").isNotNull())
+    # ``looked`` has one row per (level, group, period) point; adaptive
+    # execution broadcasts it when small and otherwise splits the hot
+    # (nation, period) keys of ``mapped`` in a skew join.
+    joined = mapped.join(looked, [LEVEL, GROUP, "academic_period"], "inner")
+    best = latest_per_key(
+        joined,
+        ["institution", "academic_period", LEVEL],
+        [F.col("__matched").desc(), F.col(GROUP).asc()],
+    )
+    return best.select("institution", "academic_period", LEVEL, GROUP, "number_of_students", "mean_gpa")
+
+
+def _level_values(pairs, history, clusters, institution, level: str) -> DataFrame:
+    return level_asof(pairs, history, clusters, institution, [level]).where(
+        F.col("mean_gpa").isNotNull()
+    )
+
+
+def school_gpa_asof(pairs: DataFrame, history: DataFrame) -> DataFrame:
     """Newest school-level prior mean at or before each (institution, academic_period)."""
-    got = asof_join(
-        pairs.select("institution", "academic_period"),
-        school_means,
-        ["institution"],
-        "academic_period",
-        PERIOD,
-        ["hs_inst_gpa", "number_of_students"],
+    return _level_values(pairs, history, None, None, "school").select(
+        "institution", "academic_period", F.col("mean_gpa").alias("hs_inst_gpa"), "number_of_students"
     )
-    return got.where(F.col("hs_inst_gpa").isNotNull())
 
 
-def cluster_gpa_asof(pairs: DataFrame, clusters: DataFrame, cluster_means: DataFrame) -> DataFrame:
+def cluster_gpa_asof(pairs: DataFrame, history: DataFrame, clusters: DataFrame) -> DataFrame:
     """Newest cluster-level prior mean among the school's clusters (ties: smallest code)."""
-    got = mapped_asof_join(
-        pairs.select("institution", "academic_period"),
-        clusters.select("institution", "cluster"),
-        cluster_means,
-        "institution",
-        "cluster",
-        "academic_period",
-        PERIOD,
-        ["cluster_inst_gpa"],
-    )
-    return got.where(F.col("cluster_inst_gpa").isNotNull()).select(
-        "institution", "academic_period", "cluster_inst_gpa"
+    return _level_values(pairs, history, clusters, None, "cluster").select(
+        "institution", "academic_period", F.col("mean_gpa").alias("cluster_inst_gpa")
     )
 
 
-def nation_gpa_asof(pairs: DataFrame, institution: DataFrame, nation_means: DataFrame) -> DataFrame:
+def nation_gpa_asof(pairs: DataFrame, history: DataFrame, institution: DataFrame) -> DataFrame:
     """Newest nation-level prior mean of the school's nation."""
-    got = mapped_asof_join(
-        pairs.select("institution", "academic_period"),
-        institution.select("institution", F.col("nation").alias("hs_nation")),
-        nation_means,
-        "institution",
-        "hs_nation",
-        "academic_period",
-        PERIOD,
-        ["nation_inst_gpa"],
-    )
-    return got.where(F.col("nation_inst_gpa").isNotNull()).select(
-        "institution", "academic_period", "nation_inst_gpa"
+    return _level_values(pairs, history, None, institution, "nation").select(
+        "institution", "academic_period", F.col("mean_gpa").alias("nation_inst_gpa")
     )
 
 
@@ -229,15 +314,18 @@ def baseline_values(
     institution: DataFrame,
 ) -> DataFrame:
     """School, cluster and nation values for each (institution, academic_period) pair."""
-    school = school_gpa_asof(pairs, school_prior_mean(history))
-    cluster = cluster_gpa_asof(pairs, clusters, cluster_prior_mean(history))
-    nation = nation_gpa_asof(pairs, institution, nation_prior_mean(history))
-    keys = ["institution", "academic_period"]
-    return (
-        pairs.select(*keys)
-        .join(school, keys, "left")
-        .join(cluster, keys, "left")
-        .join(nation, keys, "left")
+    found = level_asof(pairs, history, clusters, institution)
+    is_level = {lv: F.col(LEVEL) == F.lit(lv) for lv in LEVELS}
+    wide = found.groupBy("institution", "academic_period").agg(
+        F.max(F.when(is_level["school"], F.col("mean_gpa"))).alias("hs_inst_gpa"),
+        F.max(
+            F.when(is_level["school"] & F.col("mean_gpa").isNotNull(), F.col("number_of_students"))
+        ).alias("number_of_students"),
+        F.max(F.when(is_level["cluster"], F.col("mean_gpa"))).alias("cluster_inst_gpa"),
+        F.max(F.when(is_level["nation"], F.col("mean_gpa"))).alias("nation_inst_gpa"),
+    )
+    return pairs.select("institution", "academic_period").join(
+        wide, ["institution", "academic_period"], "left"
     )
 
 
@@ -281,14 +369,14 @@ def school_history_features(
     support and the person's high-school GPA minus the baseline."""
     pairs = person_pairs(latest, calendar, institution)
     values = with_fallback(baseline_values(pairs, history, clusters, institution))
-    lookup = broadcast_if_small(
-        values.select(
-            "institution",
-            F.col("academic_period").alias(PERIOD),
-            "hs_inst_gpa",
-            "num_students_for_inst_gpa",
-        )
+    lookup = values.select(
+        "institution",
+        F.col("academic_period").alias(PERIOD),
+        "hs_inst_gpa",
+        "num_students_for_inst_gpa",
     )
+    # One lookup row per (school, period): adaptive execution broadcasts it,
+    # or splits a feeder school's persons across tasks in a skew join.
     joined = latest.join(lookup, ["institution", PERIOD], "left")
     return joined.select(
         "person_uid",
@@ -378,7 +466,8 @@ def schools_without_cluster(
 class SchoolHistory:
     """The stages of the school history job over one set of source tables.
 
-    ``history`` is persisted (memory and disk) because six aggregations read it.
+    ``latest`` and ``history`` are persisted (memory and disk) because several
+    stages read them; a lost block is recomputed from its lineage.
     """
 
     def __init__(self, tables: SourceTables):
@@ -388,7 +477,9 @@ class SchoolHistory:
     def latest(self) -> DataFrame:
         if not hasattr(self, "_latest"):
             t = self.t
-            self._latest = latest_high_school(t.student_profile, t.previous_education, t.institution)
+            self._latest = latest_high_school(
+                t.student_profile, t.previous_education, t.institution
+            ).persist(StorageLevel.MEMORY_AND_DISK)
         return self._latest
 
     @property
@@ -450,19 +541,17 @@ def run_school_period_spine(spark: SparkSession, root: str) -> DataFrame:
 
 def run_school_gpa_asof(spark: SparkSession, root: str) -> DataFrame:
     j = _job(spark, root)
-    return school_gpa_asof(j.spine(), school_prior_mean(j.history)).select(
-        "institution", "academic_period", "hs_inst_gpa", "number_of_students"
-    )
+    return school_gpa_asof(j.spine(), j.history)
 
 
 def run_cluster_gpa_asof(spark: SparkSession, root: str) -> DataFrame:
     j = _job(spark, root)
-    return cluster_gpa_asof(j.spine(), j.t.school_cluster, cluster_prior_mean(j.history))
+    return cluster_gpa_asof(j.spine(), j.history, j.t.school_cluster)
 
 
 def run_nation_gpa_asof(spark: SparkSession, root: str) -> DataFrame:
     j = _job(spark, root)
-    return nation_gpa_asof(j.spine(), j.t.institution, nation_prior_mean(j.history))
+    return nation_gpa_asof(j.spine(), j.history, j.t.institution)
 
 
 def run_school_history_features(spark: SparkSession, root: str) -> DataFrame:
