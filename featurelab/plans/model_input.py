@@ -71,6 +71,13 @@ def _school_history(t: SourceTables) -> DataFrame:
     return SchoolHistory(t).features()
 
 
+def _external(name: str) -> Callable[[SourceTables], DataFrame]:
+    def build(_: SourceTables) -> DataFrame:
+        raise ValueError(f"table {name} is built outside this library; pass it in ``external``")
+
+    return build
+
+
 SOURCE_GROUPS: dict[str, tuple[GroupTable, ...]] = {
     "XYZ": (
         GroupTable("outcome_labels", lambda t: outcome_labels(t.student_profile, t.term_gpa)),
@@ -87,6 +94,12 @@ SOURCE_GROUPS: dict[str, tuple[GroupTable, ...]] = {
             override=DerivedKey(),
         ),
     ),
+    # Tables maintained by other teams: census income by high-school zip code
+    # and high-school acceptance rates, each keyed by person.
+    "ZYX": (
+        GroupTable("zip_income", _external("zip_income")),
+        GroupTable("hs_admit_rate", _external("hs_admit_rate")),
+    ),
 }
 
 BASE_TABLE = "outcome_labels"
@@ -236,9 +249,12 @@ def build_model_input(
     max_days: int = DEFAULT_MAX_DAYS,
     daily: Sequence[str] = DAILY_TABLES,
     termly: Sequence[str] = TERMLY_TABLES,
+    external: Mapping[str, DataFrame] | None = None,
 ) -> BuildResult:
     """Check freshness, build the group tables, assemble and write the snapshot.
 
+    ``external`` supplies tables built outside this library (group ``ZYX``).
+
     Steps: validate names and groups; compute the refresh plan (bounded by the
     tracked list); build and write every group table grouped by person; stop
     if a person-keyed feature table repeats or lacks keys; join the tables
@@ -255,9 +271,13 @@ def build_model_input(
         spark, t.build_log, t.academic_calendar, daily, termly, as_of, max_days
     ).collect()
 
+    external = dict(external or {})
     built: dict[str, DataFrame] = {}
     for g in groups:
         for spec in SOURCE_GROUPS[g]:
+            if spec.name in external:
+                built[spec.name] = external[spec.name]
+                continue
             if spec.override is not None:
                 built[spec.name] = spec.build(t)
                 continue
