@@ -285,7 +285,9 @@ def build_model_input(
             built[spec.name] = spark.read.parquet(path)
 
     person_keyed = {
-        n: df for n, df in built.items() if n != BASE_TABLE and n in _PERSON_KEYED
+        n: df
+        for n, df in built.items()
+        if n != BASE_TABLE and (n in _PERSON_KEYED or n in external)
     }
     checks = feature_key_check(person_keyed).collect() if person_keyed else []
     bad = [r["table_name"] for r in checks if not r["ok"]]
