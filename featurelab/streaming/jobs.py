@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featurelab.plans.demographics import DEMOGRAPHIC_COLUMNS
-from featurelab.plans.grades import late_grade_rows, merge_grade_batch, term_gpa_upsert
+from featurelab.plans.grades import late_grade_rows, term_gpa_upsert
 from featurelab.plans.labels import outcome_labels
 from featurelab.plans.rules import DEMOGRAPHIC_INDICATORS
 from featurelab.plans.school_history import first_term_history, school_history_features
 from featurelab.sources.tables import ddl_schema
+from featurelab.streaming.changelog import ChangeLog
 from featurelab.streaming.versioned import VersionedTable
 
 
@@ -118,21 +119,6 @@ def start_build_freshness(
     return _trigger(w, available_now).start()
 
 
-def _merge_by_key(table: VersionedTable, key: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch body: replace the rows of updated keys in the current state."""
-
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        prev = table.read_before(batch_id)
-        if prev is None:
-            state = updates
-        else:
-            keys = updates.select(key)
-            state = prev.join(keys, key, "left_anti").unionByName(updates)
-        table.write(state, batch_id, key=key)
-
-    return merge
-
-
 def start_demographic_stream(
     spark: SparkSession,
     detail_landing: str,
@@ -145,7 +131,9 @@ def start_demographic_stream(
 
     A streaming ``dropDuplicates`` keeps each (person, combination) once, so a
     repeated combination changes nothing; the counts per person are a
-    streaming aggregation whose updated rows are merged into the table.
+    streaming aggregation held in the state store.  In update mode each batch
+    emits only the persons whose counts changed, and appends them to a change
+    log; ``current_demographics`` reads the newest row per person.
     """
     detail = table_stream(spark, detail_landing, "person_detail", files_per_batch)
     combos = detail.dropDuplicates(["person_uid", *DEMOGRAPHIC_COLUMNS])
@@ -154,15 +142,20 @@ def start_demographic_stream(
         for name, (c, v) in DEMOGRAPHIC_INDICATORS.items()
     ]
     counts = combos.groupBy("person_uid").agg(*aggs)
-    table = VersionedTable(spark, target)
+    log = ChangeLog(spark, target)
     w = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_merge_by_key(table, "person_uid"))
+        .foreachBatch(lambda df, bid: log.write(df, bid, key="person_uid"))
     )
     return _trigger(w, available_now).start()
 
 
+def current_demographics(spark: SparkSession, target: str) -> DataFrame:
+    """The indicator counts kept by ``start_demographic_stream``: newest row per person."""
+    return ChangeLog(spark, target).read_latest(["person_uid"])
+
+
 def start_term_gpa_upsert(
     spark: SparkSession,
     grades_landing: str,
@@ -173,22 +166,27 @@ def start_term_gpa_upsert(
 ) -> StreamingQuery:
     """Merge arriving grade rows into the current-state grade table.
 
-    Each batch is reduced to its newest version per key and merged with the
-    previous state by the same version order, so an older row never replaces
-    a newer one and the final state does not depend on batch sizes.
+    Each batch is reduced to its newest version per key and appended to a
+    change log; ``current_grades`` reduces the log by the same version order.
+    Picking the newest version is associative, so an older row arriving late
+    never replaces a newer one, the result does not depend on batch sizes,
+    and a batch writes only its own rows.
     """
     grades = table_stream(spark, grades_landing, "term_gpa", files_per_batch)
-    table = VersionedTable(spark, target)
+    log = ChangeLog(spark, target)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read_before(batch_id)
-        state = term_gpa_upsert(batch) if prev is None else merge_grade_batch(prev, batch)
-        table.write(state, batch_id, key="person_uid")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        log.write(term_gpa_upsert(batch), batch_id, key="person_uid")
 
-    w = grades.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    w = grades.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     return _trigger(w, available_now).start()
 
 
+def current_grades(spark: SparkSession, target: str) -> DataFrame:
+    """The grade table kept by ``start_term_gpa_upsert``: newest version per key."""
+    return ChangeLog(spark, target).read_reduced(term_gpa_upsert)
+
+
 def start_school_history_stream(
     spark: SparkSession,
     latest: DataFrame,
@@ -239,6 +237,8 @@ def run_to_end(query: StreamingQuery, timeout_sec: int | None = None) -> Streami
 
 
 __all__ = [
+    "current_demographics",
+    "current_grades",
     "run_to_end",
     "start_build_freshness",
     "start_demographic_stream",
