@@ -22,7 +22,7 @@ Stages:
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelab.functions.columns import baseline_gap, fallback_value, parse_decimal_text
@@ -399,6 +399,39 @@ def school_baseline_all_periods(
     )
 
 
+def school_baseline_drift(baseline: DataFrame) -> DataFrame:
+    """Calendar periods where a school's fallback baseline, or the level it
+    comes from, differs from the school's previous period with a baseline.
+
+    ``baseline`` is the serving table of ``school_baseline_all_periods``.  A
+    window partition holds one row per period of a school, so its size is
+    bounded by the calendar, however many students the school sends.
+    """
+    w = Window.partitionBy("institution").orderBy("academic_period")
+    prev = baseline.select(
+        "institution",
+        "academic_period",
+        "hs_inst_gpa",
+        "source_level",
+        F.lag("academic_period").over(w).alias("previous_period"),
+        F.lag("hs_inst_gpa").over(w).alias("previous_hs_inst_gpa"),
+        F.lag("source_level").over(w).alias("previous_source_level"),
+    )
+    changed = ~F.col("hs_inst_gpa").eqNullSafe(F.col("previous_hs_inst_gpa")) | ~F.col(
+        "source_level"
+    ).eqNullSafe(F.col("previous_source_level"))
+    return prev.where(F.col("previous_period").isNotNull() & changed).select(
+        "institution",
+        "academic_period",
+        "previous_period",
+        "source_level",
+        "previous_source_level",
+        "hs_inst_gpa",
+        "previous_hs_inst_gpa",
+        (F.col("hs_inst_gpa") - F.col("previous_hs_inst_gpa")).alias("change"),
+    )
+
+
 # ------------------------------------------------------------ reports
 
 
@@ -563,6 +596,14 @@ def run_school_history_features(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def run_school_baseline_drift(spark: SparkSession, root: str) -> DataFrame:
+    j = _job(spark, root)
+    t = j.t
+    return school_baseline_drift(
+        school_baseline_all_periods(j.history, t.school_cluster, t.institution, t.academic_calendar)
+    )
+
+
 def run_school_baseline_all_periods(spark: SparkSession, root: str) -> DataFrame:
     """Write the serving baseline keyed by institution and period, and return it."""
     j = _job(spark, root)

@@ -15,6 +15,7 @@ from featurelab.plans.school_history import (
     first_term_history,
     latest_high_school,
     school_baseline_all_periods,
+    school_baseline_drift,
     school_history_features,
     school_prior_mean,
     with_fallback,
@@ -288,3 +289,22 @@ def test_freshness_rules(spark):
     assert term["s.gap_day"]["build_term"] is None and not term["s.gap_day"]["stale"]
     assert not term["s.seven"]["stale"] and term["s.seven"]["current_term"] == "202420"
     assert term["s.never"]["never_built"] and not term["s.never"]["stale"]
+
+
+def test_baseline_drift_reports_changes_only(spark):
+    baseline = spark.createDataFrame(
+        [
+            ("A", "201010", 3.0, 40, "school"),
+            ("A", "201020", 3.0, 40, "school"),  # unchanged: not reported
+            ("A", "201110", 3.5, 80, "school"),
+            ("A", "201120", 3.5, None, "cluster"),  # same value, new level
+            ("B", "201010", 2.0, None, "nation"),  # first period: no previous
+        ],
+        "institution string, academic_period string, hs_inst_gpa double, "
+        "num_students_for_inst_gpa bigint, source_level string",
+    )
+    got = sorted(tuple(r) for r in school_baseline_drift(baseline).collect())
+    assert got == [
+        ("A", "201110", "201020", "school", "school", 3.5, 3.0, 0.5),
+        ("A", "201120", "201110", "cluster", "school", 3.5, 3.5, 0.0),
+    ]
