@@ -399,6 +399,37 @@ def school_baseline_all_periods(
     )
 
 
+def fallback_level_mix(
+    latest: DataFrame,
+    history: DataFrame,
+    clusters: DataFrame,
+    institution: DataFrame,
+    calendar: DataFrame,
+) -> DataFrame:
+    """Per entry period: cohort persons, and how many take their school
+    baseline from the school itself, its cluster, its nation, or get none.
+
+    The baseline is looked up once per (school, period), as in
+    ``school_history_features``, and counted per person by one grouped pass.
+    """
+    pairs = person_pairs(latest, calendar, institution)
+    levels = with_fallback(baseline_values(pairs, history, clusters, institution)).select(
+        "institution", F.col("academic_period").alias(PERIOD), "source_level"
+    )
+    lvl = F.col("source_level")
+    return (
+        latest.join(levels, ["institution", PERIOD], "left")
+        .groupBy(PERIOD)
+        .agg(
+            F.count(F.lit(1)).alias("persons"),
+            F.count_if(lvl == F.lit("school")).alias("from_school"),
+            F.count_if(lvl == F.lit("cluster")).alias("from_cluster"),
+            F.count_if(lvl == F.lit("nation")).alias("from_nation"),
+            F.count_if(lvl.isNull()).alias("no_baseline"),
+        )
+    )
+
+
 def school_baseline_drift(baseline: DataFrame) -> DataFrame:
     """Calendar periods where a school's fallback baseline, or the level it
     comes from, differs from the school's previous period with a baseline.
@@ -596,6 +627,12 @@ def run_school_history_features(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def run_fallback_level_mix(spark: SparkSession, root: str) -> DataFrame:
+    j = _job(spark, root)
+    t = j.t
+    return fallback_level_mix(j.latest, j.history, t.school_cluster, t.institution, t.academic_calendar)
+
+
 def run_school_baseline_drift(spark: SparkSession, root: str) -> DataFrame:
     j = _job(spark, root)
     t = j.t

@@ -38,6 +38,7 @@ QUERIES = {
     "school_history_features": school_history.run_school_history_features,
     "school_baseline_all_periods": school_history.run_school_baseline_all_periods,
     "school_baseline_drift": school_history.run_school_baseline_drift,
+    "fallback_level_mix": school_history.run_fallback_level_mix,
     "school_feeder_report": school_history.run_school_feeder_report,
     "schools_without_cluster": school_history.run_schools_without_cluster,
     "model_input": model_input.run_model_input,
