@@ -48,3 +48,28 @@ def test_model_input_build(spark, out_dir):
     assert {r["refresh_rule"] for r in res.plan} == {"age", "term"}
     labels = spark.read.parquet(os.path.join(out_dir, "features", "outcome_labels"))
     assert res.snapshot.count() == labels.count()
+
+
+def test_scale_settings_size_partitions_to_the_input():
+    from featurelab.sources.session import scale_settings
+
+    small = scale_settings(10 * 1024 * 1024, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = scale_settings(100 * 1024**4, cores=8000, target_mb=256)
+    # 100 TB over 256 MB partitions is 409,600 partitions: 52 waves of 8000 slots
+    assert big["spark.sql.shuffle.partitions"] == str(52 * 8000)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_tune_session_reads_sizes_from_metadata(spark):
+    from conftest import data_dir
+    from featurelab.sources.session import input_bytes, tune_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert input_bytes(spark, data_dir("sf0.001")) > 0
+        applied = tune_session(spark, data_dir("sf0.001"), keep=["spark.sql.files.maxPartitionBytes"])
+        assert "spark.sql.files.maxPartitionBytes" not in applied
+        assert spark.conf.get("spark.sql.shuffle.partitions") == applied["spark.sql.shuffle.partitions"]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
