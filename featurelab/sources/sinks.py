@@ -65,7 +65,8 @@ def write_keyed(
     """Replace a table with its rows grouped by ``key``.
 
     Rows are hash-partitioned on the key and sorted within each file, so every
-    key lives in one file and Parquet min/max statistics prune lookups by key.
+    key lives in one file and Parquet row-group min/max statistics prune
+    lookups by key within it.
     """
     keys = [key] if isinstance(key, str) else list(key)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
