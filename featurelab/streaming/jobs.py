@@ -119,6 +119,10 @@ def start_build_freshness(
     return _trigger(w, available_now).start()
 
 
+def _due(batch_id: int, every: int | None) -> bool:
+    return bool(every) and (batch_id + 1) % every == 0
+
+
 def start_demographic_stream(
     spark: SparkSession,
     detail_landing: str,
@@ -126,6 +130,7 @@ def start_demographic_stream(
     checkpoint: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep per-person indicator counts current as person_detail rows arrive.
 
@@ -133,7 +138,8 @@ def start_demographic_stream(
     repeated combination changes nothing; the counts per person are a
     streaming aggregation held in the state store.  In update mode each batch
     emits only the persons whose counts changed, and appends them to a change
-    log; ``current_demographics`` reads the newest row per person.
+    log; ``current_demographics`` reads the newest row per person.  With
+    ``compact_every=k`` every k-th batch also writes a compacted base.
     """
     detail = table_stream(spark, detail_landing, "person_detail", files_per_batch)
     combos = detail.dropDuplicates(["person_uid", *DEMOGRAPHIC_COLUMNS])
@@ -143,10 +149,16 @@ def start_demographic_stream(
     ]
     counts = combos.groupBy("person_uid").agg(*aggs)
     log = ChangeLog(spark, target)
+
+    def append(updates: DataFrame, batch_id: int) -> None:
+        log.write(updates, batch_id, key="person_uid")
+        if _due(batch_id, compact_every):
+            log.compact_latest(["person_uid"], batch_id)
+
     w = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: log.write(df, bid, key="person_uid"))
+        .foreachBatch(append)
     )
     return _trigger(w, available_now).start()
 
@@ -163,6 +175,7 @@ def start_term_gpa_upsert(
     checkpoint: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Merge arriving grade rows into the current-state grade table.
 
@@ -170,13 +183,16 @@ def start_term_gpa_upsert(
     change log; ``current_grades`` reduces the log by the same version order.
     Picking the newest version is associative, so an older row arriving late
     never replaces a newer one, the result does not depend on batch sizes,
-    and a batch writes only its own rows.
+    and a batch writes only its own rows.  With ``compact_every=k`` every
+    k-th batch also writes a compacted base.
     """
     grades = table_stream(spark, grades_landing, "term_gpa", files_per_batch)
     log = ChangeLog(spark, target)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         log.write(term_gpa_upsert(batch), batch_id, key="person_uid")
+        if _due(batch_id, compact_every):
+            log.compact_reduced(term_gpa_upsert, batch_id, key="person_uid")
 
     w = grades.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     return _trigger(w, available_now).start()

@@ -31,6 +31,10 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """Batch ids of completed versions, ascending."""
+        return self._completed("v=")
+
+    def _completed(self, prefix: str) -> list[int]:
+        """Ids of the folders ``<prefix><id>`` whose write committed, ascending."""
         fs, root = _fs(self.spark, self.path)
         if not fs.exists(root):
             return []
@@ -38,10 +42,10 @@ class VersionedTable:
         out = []
         for st in fs.listStatus(root):
             name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("v="):
+            if st.isDirectory() and name.startswith(prefix):
                 done = jvm.org.apache.hadoop.fs.Path(st.getPath(), _SUCCESS)
                 if fs.exists(done):
-                    out.append(int(name[2:]))
+                    out.append(int(name[len(prefix):]))
         return sorted(out)
 
     def latest_before(self, batch_id: int) -> int | None:

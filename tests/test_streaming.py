@@ -97,3 +97,33 @@ def test_demographic_stream_matches_batch(spark, out_dir):
         [r for rows in DETAIL_LOADS for r in rows], ddl_schema("person_detail")
     )
     assert as_rows(current_demographics(spark, target)) == as_rows(demographic_features(everything))
+
+
+def test_compaction_keeps_the_current_state(spark, out_dir):
+    landing, target, ck = (os.path.join(out_dir, p) for p in ("landing", "grades", "ck"))
+    for k, rows in enumerate(LOADS):
+        land(spark, landing, k, "term_gpa", rows)
+    run_to_end(start_term_gpa_upsert(spark, f"{landing}/*", target, ck, compact_every=2))
+    log = ChangeLog(spark, target)
+    assert log.bases() == [1]
+    everything = spark.createDataFrame([r for rows in LOADS for r in rows], ddl_schema("term_gpa"))
+    assert as_rows(current_grades(spark, target)) == as_rows(term_gpa_upsert(everything))
+    # the reader starts from the base and adds only the batch after it
+    assert log.read_changes().count() == term_gpa_upsert(
+        spark.createDataFrame(LOADS[0] + LOADS[1], ddl_schema("term_gpa"))
+    ).count() + term_gpa_upsert(spark.createDataFrame(LOADS[2], ddl_schema("term_gpa"))).count()
+    # compacting the same batch again gives the same base
+    log.compact_reduced(term_gpa_upsert, 1, key="person_uid")
+    assert as_rows(current_grades(spark, target)) == as_rows(term_gpa_upsert(everything))
+
+
+def test_demographic_compaction(spark, out_dir):
+    landing, target, ck = (os.path.join(out_dir, p) for p in ("landing", "counts", "ck"))
+    for k, rows in enumerate(DETAIL_LOADS):
+        land(spark, landing, k, "person_detail", rows)
+    run_to_end(start_demographic_stream(spark, f"{landing}/*", target, ck, compact_every=1))
+    assert ChangeLog(spark, target).bases() == [0, 1, 2]
+    everything = spark.createDataFrame(
+        [r for rows in DETAIL_LOADS for r in rows], ddl_schema("person_detail")
+    )
+    assert as_rows(current_demographics(spark, target)) == as_rows(demographic_features(everything))
