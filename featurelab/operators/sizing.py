@@ -1,14 +1,13 @@
 """Size-checked broadcasting.
 
-A side is broadcast only after counting it: dimension-sized inputs (schools,
-clusters, calendar periods) are broadcast so the large side is not shuffled
-on a skewed key; beyond the limit the join falls back to a shuffle join, where
-adaptive execution splits skewed partitions.
+A side is broadcast only after its row count is checked: dimension-sized
+inputs (schools, clusters, calendar periods) are broadcast so the large side
+is not shuffled on a skewed key; beyond the limit the join falls back to a
+shuffle join, where adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +17,11 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Return ``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
-    The frame is persisted (memory and disk) before counting so the count and
-    the join read the same computed rows.
+    The check counts at most ``max_rows + 1`` rows (a limit pushed into the
+    scan), so a large frame is never counted in full just to learn that it
+    is large.  Nothing is cached: the frames checked here are dimension
+    tables, cheap to read again, and a long-running stream that checks them
+    every micro-batch holds no growing set of cached blocks.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.count()
+    n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -189,3 +189,15 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = sorted(map(tuple, prior_mean(df.repartition(1), "g", "p", "e", "v").collect()))
     b = sorted(map(tuple, prior_mean(df.repartition(7, "e"), "g", "p", "e", "v").collect()))
     assert a == b
+
+
+def test_broadcast_only_below_the_limit(spark):
+    from featurelab.operators.sizing import broadcast_if_small
+
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(100).withColumnRenamed("id", "k")
+    facts = spark.range(1000).select((F.col("id") % 100).alias("k"))
+    plan_small = facts.join(broadcast_if_small(small, max_rows=10), "k")._jdf.queryExecution().analyzed().toString()
+    plan_big = facts.join(broadcast_if_small(big, max_rows=10), "k")._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in plan_small.lower()
+    assert "broadcast" not in plan_big.lower()
