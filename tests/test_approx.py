@@ -1,8 +1,8 @@
 """The approximate reports against exact answers computed by brute force.
 
-Quantiles are checked by their rank guarantee: the returned value belongs to
-the group, and its rank is within ``n / accuracy + 1`` of the requested one.
-Distinct counts are checked against exact distinct counts.
+Quantiles are checked by rank: the returned value belongs to the group, at
+most (p + 0.01) n values lie below it and at least (p - 0.01) n at or below
+it.  Distinct counts must lie within 5% of the exact count.
 """
 
 from collections import defaultdict
@@ -18,7 +18,7 @@ from featurelab.plans.school_history import (
 )
 from featurelab.sources.tables import SourceTables
 
-ACCURACY = 10_000
+RANK_SLACK = 0.01
 
 
 def groups_of(rows):
@@ -30,10 +30,9 @@ def groups_of(rows):
 
 def within_rank(values, v, q):
     n = len(values)
-    tol = n / ACCURACY + 1
     lt = sum(x < v for x in values)
     le = sum(x <= v for x in values)
-    return v in values and lt <= q * n + tol and le >= q * n - tol
+    return v in values and lt <= (q + RANK_SLACK) * n and le >= (q - RANK_SLACK) * n
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
@@ -76,4 +75,4 @@ def test_school_support_is_close_to_exact(spark, name):
     assert set(got) == set(exact)
     for school, persons in exact.items():
         n = len(persons)
-        assert abs(got[school] - n) <= max(1.0, 0.05 * n), (school, got[school], n)
+        assert abs(got[school] - n) <= 0.05 * n, (school, got[school], n)
