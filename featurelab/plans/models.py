@@ -109,7 +109,7 @@ def predict_gpa(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return out.select("person_uid", "profile_academic_period", F.col("prediction").alias("predicted_gpa"))
 
 
-def _model_input(spark: SparkSession, root: str) -> DataFrame:
+def load_model_input(spark: SparkSession, root: str) -> DataFrame:
     """The XYZ model input, persisted: training and scoring both read it."""
     t = SourceTables(spark, root)
     built = {s.name: s.build(t) for s in SOURCE_GROUPS["XYZ"]}
@@ -118,7 +118,7 @@ def _model_input(spark: SparkSession, root: str) -> DataFrame:
 
 def run_probation_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Train on earlier cohorts, save the model, write and return the scores of later ones."""
-    train, score = split_by_period(_model_input(spark, root), "probation_ind")
+    train, score = split_by_period(load_model_input(spark, root), "probation_ind")
     model = train_probation_model(train)
     out = output_root(spark)
     model.write().overwrite().save(f"{out}/models/probation_risk_model")
@@ -128,7 +128,7 @@ def run_probation_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
 def run_first_term_gpa_model(spark: SparkSession, root: str) -> DataFrame:
     """Train on earlier cohorts, save the model, write and return predictions for later ones."""
-    train, score = split_by_period(_model_input(spark, root), "first_term_term_gpa")
+    train, score = split_by_period(load_model_input(spark, root), "first_term_term_gpa")
     model = train_gpa_model(train)
     out = output_root(spark)
     model.write().overwrite().save(f"{out}/models/first_term_gpa_model")
