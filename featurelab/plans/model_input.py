@@ -26,6 +26,7 @@ from featurelab.plans.school_history import SchoolHistory
 from featurelab.sources.sinks import (
     output_root,
     validate_identifier,
+    write_bucketed,
     write_keyed,
     write_snapshot,
 )
@@ -256,7 +257,8 @@ def build_model_input(
     ``external`` supplies tables built outside this library (group ``ZYX``).
 
     Steps: validate names and groups; compute the refresh plan (bounded by the
-    tracked list); build and write every group table grouped by person; stop
+    tracked list); build and write every group table in buckets of person,
+    so the assembly joins read co-partitioned tables and shuffle nothing; stop
     if a person-keyed feature table repeats or lacks keys; join the tables
     onto the labels in one plan; write the snapshot, replacing a same-day one.
     """
@@ -281,8 +283,9 @@ def build_model_input(
             if spec.override is not None:
                 built[spec.name] = spec.build(t)
                 continue
-            path = write_keyed(spec.build(t), out_root, "features", spec.name, "person_uid")
-            built[spec.name] = spark.read.parquet(path)
+            built[spec.name] = write_bucketed(
+                spec.build(t), out_root, "features", spec.name, "person_uid"
+            )
 
     person_keyed = {
         n: df

@@ -80,6 +80,38 @@ def write_keyed(
     return path
 
 
+def write_bucketed(
+    df: DataFrame,
+    root: str,
+    schema: str,
+    table: str,
+    key: Sequence[str] | str,
+    num_buckets: int | None = None,
+) -> DataFrame:
+    """Replace a table stored in buckets of ``key`` and return it read back.
+
+    Tables bucketed the same way on the same key join without a shuffle:
+    Spark reads each bucket as a partition already hash-partitioned by the
+    key.  The files live under the output root like every other table; the
+    catalog entry ``<schema>_<table>`` in the current database records the
+    bucket layout, so the table must be read through the catalog.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    spark = df.sparkSession
+    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = table_location(root, schema, table)
+    name = validate_identifier(f"{schema}_{table}", "table name")
+    (
+        df.repartition(n, *keys)
+        .write.mode("overwrite")
+        .bucketBy(n, *keys)
+        .sortBy(*keys)
+        .option("path", path)
+        .saveAsTable(name)
+    )
+    return spark.table(name)
+
+
 def snapshot_name(model: str, groups: Sequence[str], as_of: dt.date) -> str:
     """``<model>_input_table_<groups>_<DD_Mon_YYYY>``, validated."""
     if not groups:

@@ -80,3 +80,23 @@ def test_changing_grades_of_a_period_changes_no_earlier_feature(spark, tables):
     late_a = sorted(map(tuple, base.where(~early).collect()), key=str)
     late_b = sorted(map(tuple, moved.where(~early).collect()), key=str)
     assert late_a != late_b
+
+
+def test_bucketed_group_tables_join_without_a_shuffle(spark, tables, out_dir):
+    from featurelab.sources.sinks import write_bucketed
+
+    built = {
+        s.name: write_bucketed(s.build(tables), out_dir, "features", s.name, "person_uid", num_buckets=4)
+        for s in SOURCE_GROUPS["XYZ"]
+    }
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        # no broadcast, as when the tables are large
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan = _plan(assemble_model_input(built, ["XYZ"]))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert plan.count("SortMergeJoin") == 3
+    assert "Exchange" not in plan
