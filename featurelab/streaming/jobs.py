@@ -222,7 +222,8 @@ def start_school_history_stream(
     table, appends the resulting history rows under ``batch_id=<id>`` of the
     history store, and recomputes the features from the accumulated history,
     which holds one row per first-term grade of a cohort person rather than
-    every grade row.
+    every grade row.  A batch that adds no history rows changes no feature,
+    so it keeps the current version instead of recomputing it.
     """
     grades = table_stream(spark, grades_landing, "term_gpa", files_per_batch)
     latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
@@ -231,7 +232,12 @@ def start_school_history_stream(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         rows = first_term_history(latest, batch, clusters)
-        rows.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id:012d}")
+        part = f"{store}/batch_id={batch_id:012d}"
+        rows.write.mode("overwrite").parquet(part)
+        added = spark.read.parquet(part).limit(1).count()
+        if not added and table.latest_before(batch_id) is not None:
+            # no new first-term rows: every feature is unchanged
+            return
         history = (
             spark.read.parquet(store)
             .where(F.col("batch_id") <= F.lit(batch_id))

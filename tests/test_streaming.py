@@ -127,3 +127,48 @@ def test_demographic_compaction(spark, out_dir):
         [r for rows in DETAIL_LOADS for r in rows], ddl_schema("person_detail")
     )
     assert as_rows(current_demographics(spark, target)) == as_rows(demographic_features(everything))
+
+
+def test_school_history_stream_skips_batches_without_new_history(spark, out_dir):
+    import datetime as _dt
+
+    from featurelab.plans.school_history import first_term_history, school_history_features
+    from featurelab.streaming.jobs import start_school_history_stream
+    from featurelab.streaming.versioned import VersionedTable
+
+    latest = spark.createDataFrame(
+        [(1, "S", "US", decimal.Decimal("3.5"), "201010"), (2, "S", "US", decimal.Decimal("3.0"), "201020")],
+        "person_uid bigint, institution string, hs_nation string, hs_gpa decimal(9,4), "
+        "profile_academic_period string",
+    )
+    clusters = spark.createDataFrame([("S", "C1")], "institution string, cluster string")
+    institution = spark.createDataFrame(
+        [("S", "School S", "US", "IN")],
+        "institution string, institution_desc string, nation string, state_province string",
+    )
+    calendar = spark.createDataFrame(
+        [("201010", "Fall", _dt.date(2010, 8, 1), _dt.date(2010, 12, 31)),
+         ("201020", "Spring", _dt.date(2011, 1, 1), _dt.date(2011, 5, 31))],
+        "academic_period string, academic_period_desc string, start_date date, end_date date",
+    )
+    loads = [
+        [g(1, "201010", "2.0000", 1, event="TERM_END")],
+        # census rows and a person outside the cohort: no first-term history
+        [g(1, "201010", "2.5000", 2, event="CENSUS"), g(9, "201010", "3.0000", 2, event="TERM_END")],
+        [g(2, "201020", "3.5000", 3, event="TERM_END")],
+    ]
+    landing = os.path.join(out_dir, "landing")
+    for k, rows in enumerate(loads):
+        land(spark, landing, k, "term_gpa", rows)
+    target = os.path.join(out_dir, "features")
+    run_to_end(start_school_history_stream(
+        spark, latest, clusters, institution, calendar, f"{landing}/*",
+        os.path.join(out_dir, "history"), target, os.path.join(out_dir, "ck"),
+    ))
+    table = VersionedTable(spark, target)
+    assert table.versions() == [0, 2]
+    everything = spark.createDataFrame([r for rows in loads for r in rows], ddl_schema("term_gpa"))
+    want = school_history_features(
+        latest, first_term_history(latest, everything, clusters), clusters, institution, calendar
+    )
+    assert as_rows(table.read_current()) == as_rows(want)
