@@ -98,14 +98,16 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", size
     return {name: np.array([g for _, g in sorted(grams)], dtype=np.uint64) for name, grams in sorted(profiles.items())}
 
 
-def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` for each row.
+def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, which replace columns of these names.
 
     ``score`` is 1 where the text's ranking equals the profile's and 0 where
     they share no n-gram.  Equal distances go to the first language by name.  A
     text that is null or has no letter, or any text if there is no profile, is
     ``und`` with score 0.
     """
+    kept = docs.drop("lang_pred", "score")
+    schema = kept.schema.add("lang_pred", "string").add("score", "double")
     names = sorted(profiles)
     size = max([1, *(len(p) for p in profiles.values())])
     known = np.unique(np.concatenate([np.zeros(1, np.uint64), *profiles.values()]))
@@ -115,9 +117,9 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: st
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = _letters()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, text):
             langs, scores = [], []
-            for value in batch.column("text").to_pylist():
+            for value in batch.column(text).to_pylist():
                 top = ranked(letter_ngrams(value or "", letters), size)
                 if not top.size or not names:
                     langs.append(UNKNOWN)
@@ -130,7 +132,6 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: st
                 best = int(off.argmin())
                 langs.append(names[best])
                 scores.append(1.0 - float(off[best]) / (size * top.size))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], [doc_id, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())], schema.names)
 
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInArrow(predict, f"`{doc_id}` {kind}, lang_pred string, score double")
+    return kept.mapInArrow(predict, schema)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from featurelab.llm.decontamination import find_contamination
 from featurelab.llm.language_id import identify_language, learn_profiles
 from featurelab.llm.line_dedup import dedup_lines
+from featurelab.llm.ngram_join import near_duplicates
 from featurelab.llm.packing import pack, token_pieces
 from featurelab.llm.quality import score_quality, train_quality
 from featurelab.llm.url_filters import Rule, filter_urls
@@ -47,6 +48,11 @@ def run_line_dedup(spark: SparkSession, root: str) -> DataFrame:
     return dedup_lines(table(spark, root, "documents").select("doc_id", "text"))
 
 
+def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's component of near copies: runs of three words, similarity 0.9."""
+    return near_duplicates(table(spark, root, "documents"), width=3, percent=90)
+
+
 def run_warc_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Every page written to an archive and read back from it."""
     index = write_archives(table(spark, root, "pages"))
@@ -68,7 +74,7 @@ def run_language_id(spark: SparkSession, root: str) -> DataFrame:
     """Every document's language, by profiles learned from two of three folds."""
     docs = table(spark, root, "documents").select("doc_id", "text", "lang")
     profiles = learn_profiles(docs.where(~held_out(3, 1)))
-    return identify_language(docs, profiles).select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")
+    return identify_language(docs.drop("lang"), profiles).select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")
 
 
 def run_decontamination(spark: SparkSession, root: str) -> DataFrame:
