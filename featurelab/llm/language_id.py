@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from featurelab.llm.words import slices
 
@@ -107,7 +108,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: st
     ``und`` with score 0.
     """
     kept = docs.drop("lang_pred", "score")
-    schema = kept.schema.add("lang_pred", "string").add("score", "double")
+    schema = StructType([*kept.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
     names = sorted(profiles)
     size = max([1, *(len(p) for p in profiles.values())])
     known = np.unique(np.concatenate([np.zeros(1, np.uint64), *profiles.values()]))
