@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # A plain decimal number: digits, optionally a point and more digits.
-PLAIN_DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: ColumnOrName) -> Column:

@@ -24,6 +24,7 @@ from featurelab.plans.labels import outcome_labels
 from featurelab.plans.rules import INSTITUTIONAL_TERM_END
 from featurelab.plans.school_history import SchoolHistory
 from featurelab.sources.sinks import (
+    drop_entries,
     output_root,
     validate_identifier,
     write_bucketed,
@@ -55,7 +56,7 @@ AID_COLUMNS = (
 
 DEFAULT_AS_OF = dt.date(2027, 1, 6)
 DEFAULT_MAX_DAYS = 7
-DEFAULT_MODEL = "practice_mod"
+DEFAULT_MODEL = "first_term_gpa"
 DEFAULT_SCHEMA = "model_inputs"
 
 
@@ -275,6 +276,7 @@ def build_model_input(
 
     external = dict(external or {})
     built: dict[str, DataFrame] = {}
+    entries: list[str] = []
     for g in groups:
         for spec in SOURCE_GROUPS[g]:
             if spec.name in external:
@@ -283,9 +285,10 @@ def build_model_input(
             if spec.override is not None:
                 built[spec.name] = spec.build(t)
                 continue
-            built[spec.name] = write_bucketed(
+            built[spec.name], entry = write_bucketed(
                 spec.build(t), out_root, "features", spec.name, "person_uid"
             )
+            entries.append(entry)
 
     person_keyed = {
         n: df
@@ -299,6 +302,7 @@ def build_model_input(
 
     snapshot = assemble_model_input(built, groups)
     path = write_snapshot(snapshot, out_root, schema, model, groups, as_of)
+    drop_entries(spark, entries)
     return BuildResult(spark.read.parquet(path), path, plan, checks)
 
 

@@ -251,8 +251,16 @@ def start_school_history_stream(
 
 
 def run_to_end(query: StreamingQuery, timeout_sec: int | None = None) -> StreamingQuery:
-    """Wait for an available-now query to finish and surface its error, if any."""
-    query.awaitTermination(timeout_sec)
+    """Wait for an available-now query to finish and surface its error, if any.
+
+    A query that is still running after ``timeout_sec`` is stopped and raises
+    TimeoutError, as its output is not complete.
+    """
+    if timeout_sec is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_sec):
+        query.stop()
+        raise TimeoutError(f"the stream did not end within {timeout_sec} s")
     if query.exception() is not None:
         raise query.exception()
     return query

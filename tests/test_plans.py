@@ -86,7 +86,7 @@ def test_bucketed_group_tables_join_without_a_shuffle(spark, tables, out_dir):
     from featurelab.sources.sinks import write_bucketed
 
     built = {
-        s.name: write_bucketed(s.build(tables), out_dir, "features", s.name, "person_uid", num_buckets=4)
+        s.name: write_bucketed(s.build(tables), out_dir, "features", s.name, "person_uid", num_buckets=4)[0]
         for s in SOURCE_GROUPS["XYZ"]
     }
     before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
