@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from featurelab.llm.decontamination import find_contamination
 from featurelab.llm.language_id import identify_language, learn_profiles
 from featurelab.llm.line_dedup import dedup_lines
+from featurelab.llm.lm_scores import score_texts
 from featurelab.llm.ngram_join import near_duplicates
 from featurelab.llm.packing import pack, token_pieces
 from featurelab.llm.quality import score_quality, train_quality
@@ -43,6 +44,13 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def run_lm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability, by a model that learned from six of seven folds."""
+    docs = table(spark, root, "documents")
+    scores = score_texts(docs, ~held_out(7, 2), tokenizer_definition(WORD_TOKENIZER), END_ID)
+    return scores.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def run_line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without the passages of lines that occurred before."""
     return dedup_lines(table(spark, root, "documents").select("doc_id", "text"))
