@@ -4,7 +4,8 @@ The vocabulary's most frequent ids are classes of their own and the others
 share classes by frequency.  How often each class follows each other one in all
 training texts gives a first guess at the next id's class; one attention layer
 corrects it from the classes before.  An id's share of its class comes from its
-count.  Training averages the steps that each partition takes
+count.  A word's probability is that of its ids, mixed with its frequency if it is
+a frequent word.  Training averages the steps that each partition takes
 on its own windows, so it uses every training text wherever it lies.  A text is
 scored in overlapping windows: each scores its second half, with the first half
 as context, so every id is scored once.
@@ -23,12 +24,14 @@ from pyspark.sql import functions as F
 
 from featurelab.llm.packing import WordTokens, word_tokens
 from featurelab.llm.storage import stored
-from featurelab.llm.words import slices, word_hashes
+from featurelab.llm.words import slices
 
-OWN_CLASSES, SHARED_CLASSES = 448, 64
-WIDTH, HALF = 48, 32
+OWN_CLASSES, SHARED_CLASSES = 256, 64
+WIDTH, HALF = 32, 32
 #: One training window for so many ids of a text.
-IDS_PER_WINDOW = 160
+IDS_PER_WINDOW = 640
+#: The share of a word's probability that comes from its ids rather than its frequency.
+SPELLED = 0.6
 ROUNDS = 4
 RATE = 0.004
 BATCH = 16
@@ -97,7 +100,7 @@ def forward(p: dict[str, np.ndarray], follow: np.ndarray, before: np.ndarray, sc
     q, k, v = x[:, scored] @ p["query"], x @ p["key"], x @ p["value"]
     places = np.arange(before.shape[1])
     weights = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5)
-    weights[:, places[None, :] > places[scored][:, None]] = -1e9
+    weights += np.where(places[None, :] > places[scored][:, None], np.float32(-1e9), np.float32(0))
     weights = np.exp(weights - weights.max(axis=2, keepdims=True))
     weights /= weights.sum(axis=2, keepdims=True)
     both = np.concatenate([x[:, scored], weights @ v], axis=2)
@@ -145,20 +148,21 @@ def steps(flat: np.ndarray, follow: np.ndarray, windows: np.ndarray, rate: float
     return flat
 
 
-def score_ids(flat: np.ndarray, follow: np.ndarray, classes: Classes, ids: np.ndarray) -> float:
-    """The natural logarithm of the probability of a text's ids, the last one being the end."""
-    p, total = unpack(flat), float(classes.log_share[ids].sum())
-    seen = np.concatenate([[START], classes.of[ids]])
+def id_logs(flat: np.ndarray, follow: np.ndarray, classes: Classes, ids: np.ndarray) -> np.ndarray:
+    """The natural logarithm of each id's probability after the ids before it."""
+    p, seen = unpack(flat), np.concatenate([[START], classes.of[ids]])
+    out = classes.log_share[ids]
     log_p = forward(p, follow, seen[None, : min(ids.size, 2 * HALF)], slice(None))[0][0]
-    total += float(log_p[np.arange(len(log_p)), seen[1 : len(log_p) + 1]].sum(dtype=np.float64))
+    out[: len(log_p)] += log_p[np.arange(len(log_p)), seen[1 : len(log_p) + 1]]
     starts = np.arange(HALF, ids.size - HALF, HALF)
-    for a in range(0, starts.size, 16):
-        at = starts[a : a + 16, None] + np.arange(2 * HALF + 1)
-        windows = np.where(at <= ids.size, seen[np.minimum(at, ids.size)], 0)
+    for a in range(0, starts.size, 32):
+        at = starts[a : a + 32, None] + np.arange(2 * HALF + 1)
+        windows = seen[np.minimum(at, ids.size)]
         log_p = forward(p, follow, windows[:, :-1], slice(HALF, None))[0]
         own = np.take_along_axis(log_p, windows[:, HALF + 1 :, None], 2)[:, :, 0]
-        total += float(own[at[:, HALF + 1 :] <= ids.size].sum(dtype=np.float64))
-    return total
+        scored = at[:, HALF + 1 :]
+        out[scored[scored <= ids.size] - 1] += own[scored <= ids.size]
+    return out
 
 
 def _ids(tokens: WordTokens, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
@@ -182,7 +186,7 @@ def _train(texts: DataFrame, definition: Broadcast, classes: Classes, end_id: in
             found = []
             for ids in _ids(tokens, batch.column("text"), end_id):
                 seen = np.concatenate([[START], classes.of[ids]])
-                np.add.at(pairs, seen[:-1] * START + seen[1:], 1)
+                pairs += np.bincount(seen[:-1] * START + seen[1:], minlength=pairs.size)
                 found += [seen[a : a + 2 * HALF + 1].tolist() for a in range(0, seen.size - 2 * HALF, IDS_PER_WINDOW)]
             none = pa.nulls(len(found), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), none, none], names)
@@ -231,9 +235,10 @@ def score_texts(docs: DataFrame, training: Column, definition_text: str, end_id:
         tokens, ids, ends = word_tokens(definition.value), np.zeros(0, np.int64), 0
         for batch in slices(batches, "text", 8 << 20):
             column = batch.column("text")
-            words, n = np.unique(word_hashes(column)[0], return_counts=True)
+            encoded, _, _, hashes = tokens.encode_words(column)
+            words, n = np.unique(hashes, return_counts=True)
             ends += batch.num_rows
-            own = np.bincount(tokens.encode(column)[0])
+            own = np.bincount(encoded)
             ids = np.pad(ids, (0, max(0, own.size - ids.size)))
             ids[: own.size] += own
             yield pa.RecordBatch.from_arrays([pa.array(["word"] * words.size), pa.array(words.view(np.int64)), pa.array(n)], ["kind", "at", "n"])
@@ -250,6 +255,8 @@ def score_texts(docs: DataFrame, training: Column, definition_text: str, end_id:
     frequent = words.where(F.col("c") > least).toPandas().sort_values("word")
     known, known_counts = frequent["word"].to_numpy(np.int64), frequent["c"].to_numpy(np.int64)
 
+    # Frequencies are those among the frequent words and ends.
+    per_count = (1 - SPELLED) / max(1, int(known_counts.sum()) + ends)
     by_id = np.zeros(max([end_id, *ids]) + 60_000, np.int64)
     by_id[list(ids)] = list(ids.values())
     by_id[end_id] += ends
@@ -261,14 +268,23 @@ def score_texts(docs: DataFrame, training: Column, definition_text: str, end_id:
         tokens = word_tokens(definition.value)
         known, known_counts, classes, flat, follow = shared.value
         for batch in slices(batches, "text"):
-            hashes, starts = word_hashes(batch.column("text"))
+            ids, first, starts, hashes = tokens.encode_words(batch.column("text"))
             hashes, words = hashes.view(np.int64), np.diff(starts)
             at = np.minimum(np.searchsorted(known, hashes), max(known.size - 1, 0))
             common = known[at] == hashes if known.size else np.zeros(hashes.size, bool)
             owner = np.repeat(np.arange(batch.num_rows), words)
             logs = np.bincount(owner[common], weights=np.log10(known_counts[at[common]] + 1.0), minlength=batch.num_rows)
             rare = np.concatenate([[0], np.cumsum(~common)])[starts]
-            scores = [score_ids(flat, follow, classes, own) / np.log(10) for own in _ids(tokens, batch.column("text"), end_id)]
+            frequency = np.zeros(hashes.size)
+            frequency[common] = known_counts[at[common]] * per_count
+            scores = []
+            for a, b in zip(starts, starts[1:], strict=False):
+                own = np.append(ids[first[a] : first[b]], np.uint32(end_id)).astype(np.int64)
+                by_id = np.concatenate([[0.0], np.cumsum(id_logs(flat, follow, classes, own))])
+                ends_at = np.append(first[a : b + 1] - first[a], own.size)
+                spelled = np.exp(by_id[ends_at[1:]] - by_id[ends_at[:-1]])
+                mixed = np.append(frequency[a:b], ends * per_count) + SPELLED * np.maximum(spelled, 1e-300)
+                scores.append(float(np.log10(mixed).sum()))
             lists = pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(hashes[~common]))
             columns = [pa.array(words + 1), pa.array(np.bincount(owner[common], minlength=batch.num_rows)), pa.array(logs), pa.array(scores, pa.float64()), lists]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *columns], ["doc", "n_tokens", "common", "logs", "score", "rare"])

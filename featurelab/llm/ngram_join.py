@@ -6,6 +6,9 @@ prefixes.  With rare elements first, only near copies do.  Documents with
 identical prefixes and sizes form one group, pairs of groups are filtered by
 their sizes, and the members of the pairs that remain are compared exactly.
 
+To keep the order's counts small, only documents with an equal part take part:
+sets dealt to more parts than they can differ in are equal in one of them.
+
 Components need no link between documents that others connect.  So every group
 is first compared with one central group that it shares a prefix element with,
 and afterwards only pairs that this has not connected.
@@ -28,14 +31,39 @@ WIDTH = 3
 PERCENT = 90
 
 
-def _prefix(size: np.ndarray | int, percent: int) -> np.ndarray | int:
-    """How many elements of a set must be looked at to meet one of any similar set."""
-    return size * (100 - percent) // 100 + 1
+def _size_limits(largest: int, percent: int) -> np.ndarray:
+    """Where classes of sizes begin, so that similar sets are in the same class or in neighbouring ones."""
+    limits = [1]
+    while limits[-1] <= largest:
+        limits.append(limits[-1] * 100 // percent + 1)
+    limits.append(limits[-1] * 100 // percent + 1)
+    return np.array(limits)
+
 
+def _part_digests(values: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Digests of the parts of each set, and where each set's digests start (with the end).
 
-def _more(size: np.ndarray | int, percent: int) -> np.ndarray | int:
-    """How many elements similar sets share if their prefixes are longer by one less."""
-    return 1 + _prefix(size, percent) // 3
+    Elements are dealt to parts by their hash.  There is one part more than
+    similar sets of the size class can have different elements, so they are
+    equal in one part at least.  A set is dealt for its own class and for the next.
+    """
+    size = np.diff(starts)
+    limits = _size_limits(int(size.max(initial=0)), percent)
+    found = []
+    for step in (0, 1):
+        largest = limits[np.searchsorted(limits, size, side="right") + step] - 1
+        parts = np.where(size > 0, 2 * largest * (100 - percent) // (100 + percent) + 1, 0)
+        base = np.concatenate([[0], np.cumsum(parts)])
+        at = np.repeat(base[:-1], size) + (values % np.repeat(np.maximum(parts, 1), size).astype(np.uint64)).astype(np.int64)
+        mixed = mix(values)
+        # Sums of 32-bit numbers are exact in doubles.
+        low, high = (np.bincount(at, weights=half, minlength=base[-1]).astype(np.uint64) for half in (mixed & np.uint64(0xFFFFFFFF), mixed >> np.uint64(32)))
+        number = np.arange(base[-1]) - np.repeat(base[:-1], parts)
+        place = np.repeat(largest, parts).astype(np.uint64) << np.uint64(32) | number.astype(np.uint64)
+        found.append((parts, mix(low ^ mix(high ^ mix(place)))))
+    (own, first), (more, second) = found
+    owner = np.concatenate([np.repeat(np.arange(size.size), own), np.repeat(np.arange(size.size), more)])
+    return np.concatenate([first, second])[np.argsort(owner, kind="stable")], np.concatenate([[0], np.cumsum(own + more)])
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,20 +78,17 @@ def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 
 def _summaries(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """For each document its set's size, a 128-bit digest of the set, and its least elements by their hash."""
+    """For each document its set's size, a 128-bit digest of the set, and digests of its parts."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             values, starts = _sets(batch, width)
             size = np.diff(starts)
             digests = [np.add.reduceat(np.append(mix(values ^ np.uint64(salt)), np.uint64(0)), starts[:-1]) for salt in (1, 2)]
-            taken = np.minimum(_prefix(size, percent) + _more(size, percent) - 1, size)
-            ends = np.concatenate([[0], np.cumsum(taken)])
-            at = np.arange(ends[-1]) + np.repeat(starts[:-1] - ends[:-1], taken)
             columns = [pa.array(np.where(size > 0, d, 0).view(np.int64)) for d in digests]
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(size), *columns, _lists(values[at], ends)], ["doc", "size", "key1", "key2", "least"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(size), *columns, _lists(*_part_digests(values, starts, percent))], ["doc", "size", "key1", "key2", "parts"])
 
-    return texts.mapInArrow(summarise, "doc long, size long, key1 long, key2 long, least array<long>")
+    return texts.mapInArrow(summarise, "doc long, size long, key1 long, key2 long, parts array<long>")
 
 
 def _elements(texts: DataFrame, width: int) -> DataFrame:
@@ -95,19 +120,15 @@ def _near_copies(texts: DataFrame, summaries: DataFrame, width: int, percent: in
     """Of each set one document, if it can be similar to another set: its size, the elements that other
     documents have, the rarest first, and the group of those with an equal prefix and size."""
     first = summaries.where("size > 0").groupBy("key1", "key2", "size").agg(F.min("doc").alias("doc")).select("doc")
-    least = summaries.join(first, "doc", "left_semi").select("doc", "size", F.explode("least").alias("element"))
-    repeated = least.groupBy("element").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("element")
-    # The smallest similar set has this size, and shares this many elements at least.
-    smallest = F.ceil(F.col("size") * percent / 100)
-    needed = 1 + F.floor((F.floor(smallest * (100 - percent) / 100) + 1) / 3)
-    met = least.join(repeated, "element", "left_semi").groupBy("doc", "size").agg(F.count(F.lit(1)).alias("met"))
-    possible = stored(met.where(F.col("met") >= needed).select("doc", "size"), "possible")
-
-    sets = stored(_elements(texts.join(possible, "doc", "left_semi").select("doc", "text"), width), "elements")
+    parts = summaries.join(first, "doc", "left_semi").select("doc", F.explode("parts").alias("part"))
+    repeated = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part")
+    possible = stored(parts.join(repeated, "part", "left_semi").select("doc").distinct(), "possible")
+
+    sets = stored(_elements(texts.join(possible.hint("merge"), "doc", "left_semi"), width), "elements")
     elements = sets.select("doc", F.explode("elements").alias("element"))
     counts = elements.groupBy("element").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     common = elements.join(counts, "element").groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("n", "element"))).alias("common"))
-    own = common.join(possible, "doc").select("doc", "size", F.size("common").alias("common"), F.col("common.element").alias("elements"))
+    own = common.join(sets.select("doc", F.size("elements").cast("long").alias("size")), "doc").select("doc", "size", F.size("common").alias("common"), F.col("common.element").alias("elements"))
     # Elements that no other document has come first in the order, so the prefix holds only what room they leave.
     room = F.floor(F.col("size") * (100 - percent) / 100) + 1 - (F.col("size") - F.col("common"))
     own = own.where(room > 0).withColumn("prefix", F.slice("elements", 1, room.cast("int")))
@@ -136,7 +157,7 @@ def _other_links(members: DataFrame, links: DataFrame, percent: int) -> DataFram
 
     one = F.when(F.min("label") == F.max("label"), F.min("label"))
     groups = labelled.groupBy("group").agg(F.first("size").alias("size"), F.first("common").alias("common"), F.first("prefix").alias("prefix"), one.alias("label"))
-    postings = groups.select(F.explode("prefix").alias("element"), F.struct("group", "size", "common", "label").alias("a"))
+    postings = groups.select(F.explode("prefix").alias("element"), F.struct("group", "size", "common", "label", "prefix").alias("a"))
     by_label = postings.groupBy("element", F.col("a.label").alias("label")).agg(F.count(F.lit(1)).alias("n"))
     main = by_label.groupBy("element").agg(F.max_by("label", F.when(F.col("label").isNotNull(), F.struct("n", "label"))).alias("main"), F.count(F.lit(1)).alias("labels"), F.count("label").alias("known"))
     # What is not connected with most of an element's groups meets all of them; the others need not meet.
@@ -144,6 +165,8 @@ def _other_links(members: DataFrame, links: DataFrame, percent: int) -> DataFram
     apart = postings.join(open_elements, "element").where("a.label is null or not a.label <=> main").select("element", "a")
     meeting = apart.join(postings.select("element", F.col("a").alias("b")), "element")
     meeting = meeting.where(_may_link(percent) & (F.col("a.label").isNull() | ~F.col("a.label").eqNullSafe(F.col("b.label"))))
+    # Of the elements that two prefixes share, only the first makes a pair.
+    meeting = meeting.where(F.get(F.array_intersect("a.prefix", "b.prefix"), F.lit(0)) == F.col("element"))
     first = F.col("a.group") <= F.col("b.group")
     pairs = meeting.select(F.when(first, F.col("a.group")).otherwise(F.col("b.group")).alias("g"), F.when(first, F.col("b.group")).otherwise(F.col("a.group")).alias("h")).distinct()
 
@@ -170,6 +193,6 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     keys = ["key1", "key2", "size"]
     classes = summaries.where("size > 0").groupBy(*keys).agg(F.min("doc").alias("id"))
     classes = classes.join(components, "id", "left").select(*keys, F.coalesce("component", "id").alias("component"))
-    return summaries.drop("least").join(classes, keys, "left").select(
+    return summaries.drop("parts").join(classes, keys, "left").select(
         F.col("doc").alias(doc_id), F.col("size").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")
     )

@@ -51,8 +51,15 @@ class WordTokens:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids start (with the end)."""
+        ids, starts, first, _ = self.encode_words(texts)
+        return ids, starts[first]
+
+    def encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, where each word's ids start (with the end), the position of
+        each text's first word (with the end), and the words' hashes."""
         data, begins, ends, first = split_words(texts)
-        words, example, at = np.unique(hash_words(data, begins, ends), return_index=True, return_inverse=True)
+        hashes = hash_words(data, begins, ends)
+        words, example, at = np.unique(hashes, return_index=True, return_inverse=True)
         if self.hashes.size > _HELD_WORDS:
             self.reset()
         new = ~np.isin(words, self.hashes, assume_unique=True)
@@ -61,7 +68,7 @@ class WordTokens:
         row = np.searchsorted(self.hashes, words)[at]
         sizes = self.sizes[row]
         stops = np.concatenate([[0], np.cumsum(sizes)])
-        return self.ids[np.repeat(self.starts[row] - stops[:-1], sizes) + np.arange(stops[-1])], stops[first]
+        return self.ids[np.repeat(self.starts[row] - stops[:-1], sizes) + np.arange(stops[-1])], stops, first, hashes
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Adds words, each encoded as letters and the stops or commas after them, or else whole."""
