@@ -17,7 +17,7 @@ def _windows(lines: Column, width: int) -> Column:
     """A 128-bit digest for the window that starts at each line; null if all of its lines are blank."""
 
     def digest(i: Column) -> Column:
-        window = F.transform(F.slice(lines, i + 1, width), F.trim)
+        window = F.transform(F.slice(lines, i + 1, width), lambda line: F.trim(line))
         text = F.array_join(window, "\n")
         return F.when(F.length(text) >= width, F.unhex(F.md5(text)))
 
