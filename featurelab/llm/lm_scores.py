@@ -286,7 +286,7 @@ def score_texts(docs: DataFrame, training: Column, definition_text: str, end_id:
                 mixed = np.append(frequency[a:b], ends * per_count) + SPELLED * np.maximum(spelled, 1e-300)
                 scores.append(float(np.log10(mixed).sum()))
             lists = pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(hashes[~common]))
-            columns = [pa.array(words + 1), pa.array(np.bincount(owner[common], minlength=batch.num_rows)), pa.array(logs), pa.array(scores, pa.float64()), lists]
+            columns = [pa.array(words + 1), pa.array(np.bincount(owner[common], minlength=batch.num_rows)), pa.array(logs.astype(np.float64)), pa.array(scores, pa.float64()), lists]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *columns], ["doc", "n_tokens", "common", "logs", "score", "rare"])
 
     scored = stored(texts.select("doc", "text").mapInArrow(score, "doc long, n_tokens long, common long, logs double, score double, rare array<long>"), "scores")
