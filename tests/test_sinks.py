@@ -48,7 +48,7 @@ def test_keyed_write_round_trip_and_same_day_replace(spark, out_dir):
 
 def test_model_input_build(spark, out_dir):
     res = build_model_input(spark, data_dir("sf0.001"), out_dir, as_of=dt.date(2019, 3, 7))
-    assert "/model_inputs/gpa_model_input_table_XYZ_07_Mar_2019/version-" in res.path
+    assert "/model_inputs/first_term_gpa_input_table_XYZ_07_Mar_2019/version-" in res.path
     assert len(res.snapshot.columns) == 32
     assert all(r["ok"] for r in res.key_checks)
     assert {r["refresh_rule"] for r in res.plan} == {"age", "term"}
