@@ -1,14 +1,17 @@
 """Language-model scores of texts, by a causal self-attention model on subword ids.
 
-The vocabulary's most frequent ids are classes of their own and the others
-share classes by frequency.  How often each class follows each other one in all
-training texts gives a first guess at the next id's class; one attention layer
-corrects it from the classes before.  An id's share of its class comes from its
-count.  A word's probability is that of its ids, mixed with its frequency if it is
-a frequent word.  Training averages the steps that each partition takes
-on its own windows, so it uses every training text wherever it lies.  A text is
-scored in overlapping windows: each scores its second half, with the first half
-as context, so every id is scored once.
+The vocabulary's most frequent ids are classes of their own and the others share
+classes by frequency.  One attention layer predicts the next id's class from the
+classes before it; an id's share of its class comes from its count.  On top of
+that stand the pairs and triples of ids that the training texts repeat: each
+takes its discounted share of what follows its beginning, and the attention
+model shares out the rest.  A word's probability is that of its ids, mixed with
+its frequency if it is a frequent word.
+
+Training averages the steps that each partition takes on its own windows, so it
+uses every training text wherever it lies.  A text is scored in overlapping
+windows: each scores its second half, with the first half as context, so every
+id is scored once.
 """
 
 from __future__ import annotations
@@ -18,7 +21,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,21 +28,29 @@ from featurelab.llm.packing import WordTokens, word_tokens
 from featurelab.llm.storage import stored
 from featurelab.llm.words import slices
 
-OWN_CLASSES, SHARED_CLASSES = 256, 64
-WIDTH, HALF = 32, 32
-#: One training window for so many ids of a text.
-IDS_PER_WINDOW = 640
+OWN_CLASSES, SHARED_CLASSES = 48, 16
+#: The class that stands before a text's beginning.
+START = OWN_CLASSES + SHARED_CLASSES
+WIDTH, HALF = 16, 32
+#: One training window for so many windows of a text.
+WINDOWS_PER_TRAINED = 40
 #: The share of a word's probability that comes from its ids rather than its frequency.
-SPELLED = 0.6
+SPELLED = 0.7
 ROUNDS = 4
 RATE = 0.004
 BATCH = 16
 #: Words at least this frequent are counted for each text at once; there are at most so many.
 FREQUENT = 50_000
+#: The model holds at most so many pairs and triples, the most frequent ones, each short of ``DISCOUNT`` in its count.
+HELD_RUNS, DISCOUNT = 1_000_000, 0.75
+#: Keys that a task counts before it passes them on.
+COUNTED_TOGETHER = 4_000_000
+#: Bits of an id in the key of a pair or triple.
+ID_BITS = 20
 
 
 class Classes(NamedTuple):
-    """Each id's class, and the logarithm of its share of that class."""
+    """Each id's class, and the logarithms of its share of that class and of each class's share of all."""
 
     of: np.ndarray
     log_share: np.ndarray
@@ -57,21 +67,21 @@ def make_classes(counts: np.ndarray) -> Classes:
     # Classes of about equal weight among the rarer ids.
     share = np.cumsum(weights[rest]) / max(weights[rest].sum(), 1.0)
     of[rest] = OWN_CLASSES + np.minimum((share * SHARED_CLASSES).astype(np.int64), SHARED_CLASSES - 1)
-    size = np.bincount(of, weights=weights, minlength=OWN_CLASSES + SHARED_CLASSES)
+    size = np.bincount(of, weights=weights, minlength=START)
     return Classes(of, np.log(weights / size[of]), np.log(np.maximum(size, 1.0) / weights.sum()))
 
 
 SHAPES = {
-    "embed": (OWN_CLASSES + SHARED_CLASSES + 1, WIDTH),
+    "embed": (START + 1, WIDTH),
     "place": (2 * HALF, WIDTH),
     "query": (WIDTH, WIDTH),
     "key": (WIDTH, WIDTH),
     "value": (WIDTH, WIDTH),
     "mix": (2 * WIDTH, WIDTH),
-    "out": (WIDTH, OWN_CLASSES + SHARED_CLASSES),
+    "out": (WIDTH, START),
 }
-#: The class that stands before a text's first id.
-START = OWN_CLASSES + SHARED_CLASSES
+#: Keeps each of a window's scored places from the places after it.
+MASK = np.triu(np.full((2 * HALF, 2 * HALF), -1e9, np.float32), 1)[HALF:]
 
 
 def unpack(flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -86,53 +96,55 @@ def first_parameters(seed: int = 3) -> np.ndarray:
     return flat
 
 
-def follow_logs(classes: Classes, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def follow_logs(classes: Classes, before: np.ndarray, after: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The logarithm of each class's share among those that follow a class, from counts of
-    pairs numbered ``before * START + after``, evened out by the classes' own shares."""
+    pairs of ids, evened out by the classes' own shares."""
     table = np.exp(classes.log_size)[None, :] * np.full((START + 1, 1), 20.0)
-    table.ravel()[pairs] += counts
+    np.add.at(table, (classes.of[before], classes.of[after]), counts)
     return np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def forward(p: dict[str, np.ndarray], follow: np.ndarray, before: np.ndarray, scored: slice) -> tuple[np.ndarray, ...]:
-    """Log-probabilities of the next class at the ``scored`` places of each window of classes."""
-    x = p["embed"][before] + p["place"][: before.shape[1]]
-    q, k, v = x[:, scored] @ p["query"], x @ p["key"], x @ p["value"]
-    places = np.arange(before.shape[1])
-    weights = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5)
-    weights += np.where(places[None, :] > places[scored][:, None], np.float32(-1e9), np.float32(0))
-    weights = np.exp(weights - weights.max(axis=2, keepdims=True))
+def forward(p: dict[str, np.ndarray], follow: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Log-probabilities of the next class at the places in the second half of each window of classes."""
+    x = p["embed"][before] + p["place"]
+    q, k, v = x[:, HALF:] @ p["query"], x @ p["key"], x @ p["value"]
+    weights = q @ k.transpose(0, 2, 1)
+    weights *= np.float32(WIDTH**-0.5)
+    weights += MASK
+    weights -= weights.max(axis=2, keepdims=True)
+    np.exp(weights, out=weights)
     weights /= weights.sum(axis=2, keepdims=True)
-    both = np.concatenate([x[:, scored], weights @ v], axis=2)
+    both = np.concatenate([x[:, HALF:], weights @ v], axis=2)
     hidden = np.tanh(both @ p["mix"])
-    logits = hidden @ p["out"] + follow[before[:, scored]]
+    logits = hidden @ p["out"]
+    logits += follow[before[:, HALF:]]
     logits -= logits.max(axis=2, keepdims=True)
     logits -= np.log(np.exp(logits).sum(axis=2, keepdims=True))
     return logits, hidden, both, weights, x, q, k, v
 
 
 def gradient(flat: np.ndarray, follow: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """The gradient of the mean loss over all places of windows, whose first class is context only."""
-    p, before, after = unpack(flat), windows[:, :-1], windows[:, 1:]
-    log_p, hidden, both, weights, x, q, k, v = forward(p, follow, before, slice(None))
+    """The gradient of the mean loss over the second half of windows, without what lies past a text's end."""
+    p, before, after = unpack(flat), windows[:, :-1], windows[:, HALF + 1 :, None]
+    log_p, hidden, both, weights, x, q, k, v = forward(p, follow, before)
     grad = np.zeros_like(flat)
     g = unpack(grad)
     sum_outer = lambda a, b: a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
-    slope = np.exp(log_p)
-    np.put_along_axis(slope, after[:, :, None], np.take_along_axis(slope, after[:, :, None], 2) - 1, 2)
-    slope /= after.size
+    slope, real, target = np.exp(log_p), after != START, np.minimum(after, START - 1)
+    np.put_along_axis(slope, target, np.take_along_axis(slope, target, 2) - 1, 2)
+    slope *= real / np.float32(max(1, real.sum()))
     g["out"][:] = sum_outer(hidden, slope)
     back = slope @ p["out"].T * (1 - hidden**2)
     g["mix"][:] = sum_outer(both, back)
     back = back @ p["mix"].T
-    own, mixed = back[:, :, :WIDTH], back[:, :, WIDTH:]
+    scored, mixed = back[:, :, :WIDTH], back[:, :, WIDTH:]
     weight = mixed @ v.transpose(0, 2, 1)
     weight = weights * (weight - (weight * weights).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
-    sides = {"query": weight @ k, "key": weight.transpose(0, 2, 1) @ q, "value": weights.transpose(0, 2, 1) @ mixed}
-    for name, side in sides.items():
-        g[name][:] = sum_outer(x, side)
-        own = own + side @ p[name].T
-    g["place"][: before.shape[1]] = own.sum(axis=0)
+    asked, keys, values = weight @ k, weight.transpose(0, 2, 1) @ q, weights.transpose(0, 2, 1) @ mixed
+    g["query"][:], g["key"][:], g["value"][:] = sum_outer(x[:, HALF:], asked), sum_outer(x, keys), sum_outer(x, values)
+    own = keys @ p["key"].T + values @ p["value"].T
+    own[:, HALF:] += scored + asked @ p["query"].T
+    g["place"][:] = own.sum(axis=0)
     np.add.at(g["embed"], before, own)
     return grad
 
@@ -148,74 +160,170 @@ def steps(flat: np.ndarray, follow: np.ndarray, windows: np.ndarray, rate: float
     return flat
 
 
-def id_logs(flat: np.ndarray, follow: np.ndarray, classes: Classes, ids: np.ndarray) -> np.ndarray:
-    """The natural logarithm of each id's probability after the ids before it."""
-    p, seen = unpack(flat), np.concatenate([[START], classes.of[ids]])
-    out = classes.log_share[ids]
-    log_p = forward(p, follow, seen[None, : min(ids.size, 2 * HALF)], slice(None))[0][0]
-    out[: len(log_p)] += log_p[np.arange(len(log_p)), seen[1 : len(log_p) + 1]]
-    starts = np.arange(HALF, ids.size - HALF, HALF)
-    for a in range(0, starts.size, 32):
-        at = starts[a : a + 32, None] + np.arange(2 * HALF + 1)
-        windows = seen[np.minimum(at, ids.size)]
-        log_p = forward(p, follow, windows[:, :-1], slice(HALF, None))[0]
-        own = np.take_along_axis(log_p, windows[:, HALF + 1 :, None], 2)[:, :, 0]
-        scored = at[:, HALF + 1 :]
-        out[scored[scored <= ids.size] - 1] += own[scored <= ids.size]
-    return out
-
+def encode_texts(tokens: WordTokens, texts: pa.Array, end_id: int) -> tuple[np.ndarray, ...]:
+    """All texts' ids in a row with ``end_id`` before, between and after them, the places of these ends,
+    where each word ends among the ids, the position of each text's first word (with the end), and the
+    words' hashes."""
+    ids, stops, first, hashes = tokens.encode_words(texts)
+    bounds = stops[first]
+    owner = np.repeat(np.arange(len(texts)), np.diff(first))
+    return np.insert(ids.astype(np.int64), bounds, end_id), bounds + np.arange(bounds.size), stops[1:] + owner, first, hashes.view(np.int64)
 
-def _ids(tokens: WordTokens, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
-    ids, starts = tokens.encode(texts)
-    for a, b in zip(starts, starts[1:], strict=False):
-        yield np.append(ids[a:b], np.uint32(end_id)).astype(np.int64)
 
+def window_places(ends: np.ndarray) -> np.ndarray:
+    """Where the ids of each window stand, -1 outside its text.
 
-def _train(texts: DataFrame, definition: Broadcast, classes: Classes, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The model's parameters and the table of ``follow_logs``.
+    A window scores what follows its second half; a text's windows score each of its ids and its end once.
+    """
+    n = -(-np.diff(ends) // HALF)
+    text = np.repeat(np.arange(n.size), n)
+    number = np.arange(text.size) - np.repeat(np.cumsum(n) - n, n)
+    at = (ends[text] + HALF * (number - 1))[:, None] + np.arange(2 * HALF + 1)
+    return np.where((at >= ends[text, None]) & (at <= ends[text + 1, None]), at, -1)
+
+
+def run_keys(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the pair and of the triple that end at each id but the first; -1 for triples that begin before their text."""
+    pairs = ids[:-1] << ID_BITS | ids[1:]
+    triples = np.append(np.int64(-1), ids[:-2] << 2 * ID_BITS | pairs[1:])
+    triples[ids[:-1] == end_id] = -1
+    return pairs, triples
+
+
+class Runs(NamedTuple):
+    """Pairs and triples of ids by their keys, with their shares of what follows their beginnings, and
+    what each id and pair leaves to shorter runs."""
+
+    pairs: np.ndarray
+    pair_share: np.ndarray
+    triples: np.ndarray
+    triple_share: np.ndarray
+    id_rest: np.ndarray
+    pair_rest: np.ndarray
+
+
+def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Each key's place in a sorted table, or the table's size."""
+    order = np.argsort(keys)
+    at = np.empty(keys.size, np.int64)
+    at[order] = np.searchsorted(table, keys[order])
+    found = np.append(table, -1)[at] == keys
+    return np.where(found & (keys >= 0), at, table.size)
+
+
+def make_runs(id_counts: np.ndarray, pairs: np.ndarray, n_pairs: np.ndarray, triples: np.ndarray, n_triples: np.ndarray) -> Runs:
+    """Shares from sorted keys and their counts.  A triple whose first pair is not held is left out."""
+    begins = pairs >> ID_BITS
+    pair_share = (n_pairs - DISCOUNT) / np.maximum(id_counts[begins], 1)
+    at = _find(pairs, triples >> ID_BITS)
+    triples, n_triples, at = triples[at < pairs.size], n_triples[at < pairs.size], at[at < pairs.size]
+    triple_share = (n_triples - DISCOUNT) / n_pairs[at]
+    id_rest = 1 - np.bincount(begins, weights=pair_share, minlength=id_counts.size)
+    pair_rest = 1 - np.bincount(at, weights=triple_share, minlength=pairs.size)
+    return Runs(pairs, np.append(pair_share, 0), triples, np.append(triple_share, 0), id_rest, np.append(pair_rest, 1))
+
+
+class Model(NamedTuple):
+    classes: Classes
+    follow: np.ndarray
+    flat: np.ndarray
+    runs: Runs
+
+
+def id_logs(model: Model, ids: np.ndarray, ends: np.ndarray, end_id: int) -> np.ndarray:
+    """The natural logarithm of the probability of each id but the first after those before it, for texts in a row."""
+    p, seen, at = unpack(model.flat), np.append(model.classes.of[ids], START), window_places(ends)
+    logs = model.classes.log_share[ids]
+    for a in range(0, len(at), 128):
+        windows, scored = seen[at[a : a + 128]], at[a : a + 128, HALF + 1 :]
+        log_p = forward(p, model.follow, windows[:, :-1])[0]
+        real = scored >= 0
+        logs[scored[real]] += log_p[real, windows[:, HALF + 1 :][real]]
+    runs, (pairs, triples) = model.runs, run_keys(ids, end_id)
+    pair = _find(runs.pairs, pairs)
+    before = np.append(runs.pairs.size, pair[:-1])
+    before[ids[:-1] == end_id] = runs.pairs.size
+    shorter = runs.pair_share[pair] + runs.id_rest[ids[:-1]] * np.exp(logs[1:])
+    return np.log(runs.triple_share[_find(runs.triples, triples)] + runs.pair_rest[before] * shorter)
+
+
+class Tally:
+    """Counts of keys, passed on as rows whenever there are many."""
+
+    def __init__(self, kind: str) -> None:
+        self.kind, self.keys, self.counts, self.parts = kind, np.zeros(0, np.int64), np.zeros(0, np.int64), []
+
+    def add(self, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+        self.parts.append(keys)
+        if sum(x.size for x in self.parts) > COUNTED_TOGETHER:
+            self._merge()
+            if self.keys.size > COUNTED_TOGETHER:
+                yield from self.rows()
+
+    def _merge(self) -> None:
+        keys, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *self.parts]), return_counts=True)
+        self.parts = []
+        at = np.searchsorted(self.keys, keys)
+        old = np.append(self.keys, -1)[at] == keys if self.keys.size else np.zeros(keys.size, bool)
+        self.counts[at[old]] += counts[old]
+        self.keys, self.counts = np.insert(self.keys, at[~old], keys[~old]), np.insert(self.counts, at[~old], counts[~old])
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        self._merge()
+        for a in range(0, self.keys.size, 100_000):
+            keys, counts = self.keys[a : a + 100_000], self.counts[a : a + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array([self.kind] * keys.size), pa.array(keys), pa.array(counts), pa.nulls(keys.size, pa.binary())], COUNTED)
+        self.keys, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+
+COUNTED = ["kind", "at", "n", "window"]
+
+
+def _most_frequent(counts: DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys and counts of the most frequent pairs or triples, ``HELD_RUNS`` at most."""
+    own = counts.where(F.col("kind") == kind)
+    level = F.floor(8 * F.log2("n"))
+    levels = own.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("n")).collect()
+    held, least = 0, 0
+    for row in sorted(levels, reverse=True):
+        held += row.n
+        if held > HELD_RUNS:
+            least = row.level + 1
+            break
+    table = own.where(level >= least).select("at", "n").toArrow()
+    keys, n = table["at"].to_numpy(), table["n"].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], n[order]
+
+
+def _train(windows: DataFrame, classes: Classes, follow: np.ndarray) -> np.ndarray:
+    """The attention model's parameters.
 
     In each round, every partition learns from where the last round ended, and
     the parameters become the mean of what they learned, by their numbers of windows.
     """
-    spark = texts.sparkSession
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, pairs = word_tokens(definition.value), np.zeros((START + 1) * START, np.int64)
-        names = ["window", "pair", "n"]
-        for batch in slices(batches, "text"):
-            found = []
-            for ids in _ids(tokens, batch.column("text"), end_id):
-                seen = np.concatenate([[START], classes.of[ids]])
-                pairs += np.bincount(seen[:-1] * START + seen[1:], minlength=pairs.size)
-                found += [seen[a : a + 2 * HALF + 1].tolist() for a in range(0, seen.size - 2 * HALF, IDS_PER_WINDOW)]
-            none = pa.nulls(len(found), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), none, none], names)
-        at = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_arrays([pa.nulls(at.size, pa.list_(pa.int32())), pa.array(at), pa.array(pairs[at])], names)
-
-    learned = stored(texts.mapInArrow(cut, "window array<int>, pair long, n long"), "windows")
-    pairs = learned.where("pair is not null").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    follow = follow_logs(classes, pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64))
-    windows = learned.where("window is not null").select("window", F.pmod(F.xxhash64("window"), F.lit(ROUNDS)).alias("round"))
+    context = windows.sparkSession.sparkContext
+    windows = windows.select("window", F.pmod(F.xxhash64("window"), F.lit(ROUNDS)).alias("round"))
     flat = first_parameters()
     for k in range(ROUNDS):
-        start, rate = spark.sparkContext.broadcast((flat, follow)), RATE * 0.6**k
+        start, rate = context.broadcast((flat, follow, np.append(classes.of, START))), RATE * 0.6**k
 
-        def learn(batches: Iterator[pa.RecordBatch], start: Broadcast = start, rate: float = rate) -> Iterator[pa.RecordBatch]:
-            (now, follow), used = start.value, 0
+        def learn(batches: Iterator[pa.RecordBatch], start=start, rate: float = rate) -> Iterator[pa.RecordBatch]:
+            (now, follow, classes), used = start.value, 0
             for batch in batches:
-                rows = np.array(batch.column("window").to_pylist(), dtype=np.int64)
-                now = steps(now, follow, rows, rate)
-                used += len(rows)
+                if batch.num_rows:
+                    ids = np.frombuffer(b"".join(batch.column("window").to_pylist()), np.int32)
+                    now = steps(now, follow, classes[ids.reshape(batch.num_rows, -1)], rate)
+                    used += batch.num_rows
             if used:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(now.size)), pa.array(now.astype(np.float64) * used), pa.array(np.full(now.size, used))], ["at", "total", "n"])
 
         own = windows.where(F.col("round") == k).select("window").mapInArrow(learn, "at long, total double, n long")
-        mean = own.groupBy("at").agg((F.sum("total") / F.sum("n")).alias("mean")).toPandas()
-        if len(mean):
+        mean = own.groupBy("at").agg((F.sum("total") / F.sum("n")).alias("mean")).toArrow()
+        if mean.num_rows:
             flat = np.empty_like(flat)
             flat[mean["at"].to_numpy()] = mean["mean"].to_numpy()
-    return flat, follow
+    return flat
 
 
 def score_texts(docs: DataFrame, training: Column, definition_text: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -232,22 +340,25 @@ def score_texts(docs: DataFrame, training: Column, definition_text: str, end_id:
     learned = texts.where("training").select("text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, ids, ends = word_tokens(definition.value), np.zeros(0, np.int64), 0
-        for batch in slices(batches, "text", 8 << 20):
-            column = batch.column("text")
-            encoded, _, _, hashes = tokens.encode_words(column)
-            words, n = np.unique(hashes, return_counts=True)
-            ends += batch.num_rows
-            own = np.bincount(encoded)
-            ids = np.pad(ids, (0, max(0, own.size - ids.size)))
-            ids[: own.size] += own
-            yield pa.RecordBatch.from_arrays([pa.array(["word"] * words.size), pa.array(words.view(np.int64)), pa.array(n)], ["kind", "at", "n"])
-        at = np.append(np.flatnonzero(ids), -1)
-        yield pa.RecordBatch.from_arrays([pa.array(["id"] * at.size), pa.array(at), pa.array(np.append(ids[at[:-1]], ends))], ["kind", "at", "n"])
-
-    counts = stored(learned.mapInArrow(count, "kind string, at long, n long").groupBy("kind", "at").agg(F.sum("n").alias("n")), "counts")
-    ids = {r["at"]: r["n"] for r in counts.where("kind = 'id'").collect()}
-    ends = ids.pop(-1, 0)
+        tokens = word_tokens(definition.value)
+        tallies = [Tally(kind) for kind in ("word", "id", "pair", "triple")]
+        for batch in slices(batches, "text"):
+            ids, ends, _, _, hashes = encode_texts(tokens, batch.column("text"), end_id)
+            pairs, triples = run_keys(ids, end_id)
+            for tally, keys in zip(tallies, (hashes, ids[1:], pairs, triples[triples >= 0]), strict=True):
+                yield from tally.add(keys)
+            at = window_places(ends)[batch.num_rows % WINDOWS_PER_TRAINED :: WINDOWS_PER_TRAINED]
+            found = pa.array([x.tobytes() for x in np.where(at >= 0, ids[at], -1).astype(np.int32)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(["window"] * len(at), pa.string()), *[pa.nulls(len(at), pa.int64())] * 2, found], COUNTED)
+        for tally in tallies:
+            yield from tally.rows()
+
+    found = stored(learned.mapInArrow(count, "kind string, at long, n long, window binary"), "counted")
+    counts = stored(found.where("kind != 'window'").groupBy("kind", "at").agg(F.sum("n").alias("n")), "counts")
+    by_id = np.zeros(max(end_id + 1, WordTokens(definition_text).tokenizer.get_vocab_size()), np.int64)
+    for row in counts.where("kind = 'id'").collect():
+        by_id[row["at"]] = row["n"]
+    ends = int(by_id[end_id])
     words = counts.where("kind = 'word'").select(F.col("at").alias("word"), F.col("n").alias("c"))
     total = words.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     n, v = total.n + ends, total.v + (ends > 0)
@@ -257,19 +368,19 @@ def score_texts(docs: DataFrame, training: Column, definition_text: str, end_id:
 
     # Frequencies are those among the frequent words and ends.
     per_count = (1 - SPELLED) / max(1, int(known_counts.sum()) + ends)
-    by_id = np.zeros(max([end_id, *ids]) + 60_000, np.int64)
-    by_id[list(ids)] = list(ids.values())
-    by_id[end_id] += ends
     classes = make_classes(by_id)
-    flat, follow = _train(learned, definition, classes, end_id)
-    shared = docs.sparkSession.sparkContext.broadcast((known, known_counts, classes, flat, follow))
+    pairs, n_pairs = _most_frequent(counts, "pair")
+    runs = make_runs(by_id, pairs, n_pairs, *_most_frequent(counts, "triple"))
+    follow = follow_logs(classes, pairs >> ID_BITS, pairs & (1 << ID_BITS) - 1, n_pairs)
+    flat = _train(found.where("kind = 'window'"), classes, follow)
+    shared = docs.sparkSession.sparkContext.broadcast((known, known_counts, Model(classes, follow, flat, runs)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = word_tokens(definition.value)
-        known, known_counts, classes, flat, follow = shared.value
+        known, known_counts, model = shared.value
         for batch in slices(batches, "text"):
-            ids, first, starts, hashes = tokens.encode_words(batch.column("text"))
-            hashes, words = hashes.view(np.int64), np.diff(starts)
+            ids, text_ends, word_ends, starts, hashes = encode_texts(tokens, batch.column("text"), end_id)
+            words = np.diff(starts)
             at = np.minimum(np.searchsorted(known, hashes), max(known.size - 1, 0))
             common = known[at] == hashes if known.size else np.zeros(hashes.size, bool)
             owner = np.repeat(np.arange(batch.num_rows), words)
@@ -277,14 +388,12 @@ def score_texts(docs: DataFrame, training: Column, definition_text: str, end_id:
             rare = np.concatenate([[0], np.cumsum(~common)])[starts]
             frequency = np.zeros(hashes.size)
             frequency[common] = known_counts[at[common]] * per_count
-            scores = []
-            for a, b in zip(starts, starts[1:], strict=False):
-                own = np.append(ids[first[a] : first[b]], np.uint32(end_id)).astype(np.int64)
-                by_id = np.concatenate([[0.0], np.cumsum(id_logs(flat, follow, classes, own))])
-                ends_at = np.append(first[a : b + 1] - first[a], own.size)
-                spelled = np.exp(by_id[ends_at[1:]] - by_id[ends_at[:-1]])
-                mixed = np.append(frequency[a:b], ends * per_count) + SPELLED * np.maximum(spelled, 1e-300)
-                scores.append(float(np.log10(mixed).sum()))
+            # Words and ends in the order of the texts, each with the ids up to its own end.
+            frequency, stops = np.insert(frequency, starts[1:], ends * per_count), np.insert(word_ends, starts[1:], text_ends[1:])
+            spelled = np.diff(np.concatenate([[0.0], np.cumsum(id_logs(model, ids, text_ends, end_id))])[np.append(0, stops)])
+            with np.errstate(divide="ignore"):
+                mixed = np.logaddexp(np.log(frequency), np.log(SPELLED) + spelled) / np.log(10)
+            scores = np.bincount(np.repeat(np.arange(batch.num_rows), words + 1), weights=mixed, minlength=batch.num_rows)
             lists = pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(hashes[~common]))
             columns = [pa.array(words + 1), pa.array(np.bincount(owner[common], minlength=batch.num_rows)), pa.array(logs.astype(np.float64)), pa.array(scores, pa.float64()), lists]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *columns], ["doc", "n_tokens", "common", "logs", "score", "rare"])

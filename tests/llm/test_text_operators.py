@@ -17,8 +17,7 @@ from featurelab.llm.decontamination import find_contamination
 from featurelab.llm.fingerprints import signatures
 from featurelab.llm.language_id import identify_language, learn_profiles
 from featurelab.llm.line_dedup import dedup_lines
-from featurelab.llm.lm_scores import follow_logs, forward, gradient, make_classes, score_texts, unpack
-from featurelab.llm.lm_scores import first_parameters
+from featurelab.llm.lm_scores import HALF, START, first_parameters, follow_logs, forward, gradient, id_logs, make_classes, make_runs, Model, run_keys, score_texts, unpack
 from featurelab.llm.ngram_join import near_duplicates
 from featurelab.llm.packing import WordTokens, pack, token_pieces
 from featurelab.llm.quality import score_quality, train_quality
@@ -160,8 +159,10 @@ def test_quality_is_learned_from_positives_and_unlabelled_texts(spark):
 def test_language_model_gradient_and_base_scores(spark):
     rng = np.random.default_rng(0)
     classes, flat = make_classes(rng.integers(0, 50, 3000)), rng.normal(0, 0.1, first_parameters().size)
-    follow, windows = follow_logs(classes, np.arange(9), np.arange(9)), rng.integers(0, 200, (2, 65))
-    loss = lambda p: -np.take_along_axis(forward(unpack(p), follow, windows[:, :-1], slice(None))[0], windows[:, 1:, None], 2).mean()
+    follow, windows = follow_logs(classes, np.arange(9), np.arange(9), np.arange(9)), rng.integers(0, START, (2, 2 * HALF + 1))
+    windows[0, :9], windows[1, -9:] = START, START
+    real = windows[:, HALF + 1 :] != START
+    loss = lambda p: -forward(unpack(p), follow, windows[:, :-1])[0][real, windows[:, HALF + 1 :][real]].mean()
     grad = gradient(flat, follow, windows)
     for i in (np.abs(grad).argmax(), flat.size // 3, flat.size - 5):
         step = np.zeros_like(flat)
@@ -177,3 +178,26 @@ def test_language_model_gradient_and_base_scores(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), n)
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (n + len(counts) + 1)) for w in own))
         assert r.score < 0 and math.isfinite(r.score)
+
+
+def test_language_model_learns_what_follows_what(spark):
+    def text(k):
+        # Made-up phrases whose words always come in the same order.
+        phrases = [words(j, 6) for j in range(40)]
+        return " ".join(w for _, j in zip(range(20), random.Random(k).choices(range(40), k=20)) for w in phrases[j])
+
+    docs = spark.createDataFrame([(k, text(k)) for k in range(60)], DOCS)
+    held = score_texts(docs, F.col("doc_id") % 5 != 1, tokenizer_definition("word_bpe_49k.json"), 2).where("doc_id % 5 = 1")
+    assert held.where("score > 0.8 * base_score").count() == held.count() == 12
+
+
+def test_language_model_shares_sum_to_one():
+    rng = np.random.default_rng(1)
+    ids, end = np.concatenate([[2], rng.integers(3, 12, 400), [2]]), 2
+    (pairs, n_pairs), (triples, n_triples) = (np.unique(k[k >= 0], return_counts=True) for k in run_keys(ids, end))
+    counts = np.bincount(ids[1:], minlength=12)
+    classes = make_classes(counts)
+    model = Model(classes, follow_logs(classes, ids[:-1], ids[1:], 1), first_parameters(), make_runs(counts, pairs, n_pairs, triples, n_triples))
+    total = sum(np.exp(id_logs(model, np.array([end, *ids[1:80], z, end]), np.array([0, 81]), end)[79]) for z in range(12) if z != end)
+    last = np.exp(id_logs(model, np.array([end, *ids[1:80], end]), np.array([0, 80]), end)[79])
+    assert total + last == pytest.approx(1, abs=0.02)
