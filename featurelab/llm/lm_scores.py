@@ -35,12 +35,12 @@ WIDTH, HALF = 16, 32
 #: One training window for so many windows of a text.
 WINDOWS_PER_TRAINED = 40
 #: The share of a word's probability that comes from its ids rather than its frequency.
-SPELLED = 0.7
+SPELLED = 0.6
 ROUNDS = 4
 RATE = 0.004
 BATCH = 16
 #: Words at least this frequent are counted for each text at once; there are at most so many.
-FREQUENT = 50_000
+FREQUENT = 500_000
 #: The model holds at most so many pairs and triples, the most frequent ones, each short of ``DISCOUNT`` in its count.
 HELD_RUNS, DISCOUNT = 1_000_000, 0.75
 #: Keys that a task counts before it passes them on.
@@ -279,6 +279,13 @@ class Tally:
 COUNTED = ["kind", "at", "n", "window"]
 
 
+def _by_key(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The two columns as arrays, sorted by the first."""
+    keys, n = (column.to_numpy() for column in counts.toArrow().columns)
+    order = np.argsort(keys)
+    return keys[order], n[order]
+
+
 def _most_frequent(counts: DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys and counts of the most frequent pairs or triples, ``HELD_RUNS`` at most."""
     own = counts.where(F.col("kind") == kind)
@@ -290,10 +297,7 @@ def _most_frequent(counts: DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray
         if held > HELD_RUNS:
             least = row.level + 1
             break
-    table = own.where(level >= least).select("at", "n").toArrow()
-    keys, n = table["at"].to_numpy(), table["n"].to_numpy()
-    order = np.argsort(keys)
-    return keys[order], n[order]
+    return _by_key(own.where(level >= least).select("at", "n"))
 
 
 def _train(windows: DataFrame, classes: Classes, follow: np.ndarray) -> np.ndarray:
@@ -363,8 +367,7 @@ def score_texts(docs: DataFrame, training: Column, definition_text: str, end_id:
     total = words.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     n, v = total.n + ends, total.v + (ends > 0)
     least = max(1, n // FREQUENT)
-    frequent = words.where(F.col("c") > least).toPandas().sort_values("word")
-    known, known_counts = frequent["word"].to_numpy(np.int64), frequent["c"].to_numpy(np.int64)
+    known, known_counts = _by_key(words.where(F.col("c") > least))
 
     # Frequencies are those among the frequent words and ends.
     per_count = (1 - SPELLED) / max(1, int(known_counts.sum()) + ends)
