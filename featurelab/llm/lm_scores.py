@@ -39,12 +39,14 @@ SPELLED = 0.6
 ROUNDS = 4
 RATE = 0.004
 BATCH = 16
+#: Windows scored at once.
+TOGETHER = 64
 #: Words at least this frequent are counted for each text at once; there are at most so many.
 FREQUENT = 500_000
 #: The model holds at most so many pairs and triples, the most frequent ones, each short of ``DISCOUNT`` in its count.
 HELD_RUNS, DISCOUNT = 1_000_000, 0.75
 #: Keys that a task counts before it passes them on.
-COUNTED_TOGETHER = 4_000_000
+COUNTED_TOGETHER = 1_000_000
 #: Bits of an id in the key of a pair or triple.
 ID_BITS = 20
 
@@ -80,8 +82,10 @@ SHAPES = {
     "mix": (2 * WIDTH, WIDTH),
     "out": (WIDTH, START),
 }
-#: Keeps each of a window's scored places from the places after it.
-MASK = np.triu(np.full((2 * HALF, 2 * HALF), -1e9, np.float32), 1)[HALF:]
+#: The places that each of a window's scored places sees: itself and those before it.
+SEEN = np.tri(2 * HALF, dtype=np.float32)[HALF:]
+#: Exponents up to this one stay finite in single precision, summed over a window.
+LARGEST = np.float32(80)
 
 
 def unpack(flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -107,19 +111,18 @@ def follow_logs(classes: Classes, before: np.ndarray, after: np.ndarray, counts:
 def forward(p: dict[str, np.ndarray], follow: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
     """Log-probabilities of the next class at the places in the second half of each window of classes."""
     x = p["embed"][before] + p["place"]
-    q, k, v = x[:, HALF:] @ p["query"], x @ p["key"], x @ p["value"]
+    times = lambda a, name: (a.reshape(-1, a.shape[-1]) @ p[name]).reshape(*a.shape[:2], -1)
+    q, k, v = times(x[:, HALF:], "query") * np.float32(WIDTH**-0.5), times(x, "key"), times(x, "value")
     weights = q @ k.transpose(0, 2, 1)
-    weights *= np.float32(WIDTH**-0.5)
-    weights += MASK
-    weights -= weights.max(axis=2, keepdims=True)
-    np.exp(weights, out=weights)
-    weights /= weights.sum(axis=2, keepdims=True)
+    np.exp(np.minimum(weights, LARGEST, out=weights), out=weights)
+    weights *= SEEN
+    weights /= (weights @ np.ones(2 * HALF, weights.dtype))[:, :, None]
     both = np.concatenate([x[:, HALF:], weights @ v], axis=2)
-    hidden = np.tanh(both @ p["mix"])
-    logits = hidden @ p["out"]
+    hidden = np.tanh(times(both, "mix"))
+    logits = times(hidden, "out")
     logits += follow[before[:, HALF:]]
-    logits -= logits.max(axis=2, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=2, keepdims=True))
+    np.minimum(logits, LARGEST, out=logits)
+    logits -= np.log(np.exp(logits) @ np.ones(START, logits.dtype))[:, :, None]
     return logits, hidden, both, weights, x, q, k, v
 
 
@@ -139,8 +142,8 @@ def gradient(flat: np.ndarray, follow: np.ndarray, windows: np.ndarray) -> np.nd
     back = back @ p["mix"].T
     scored, mixed = back[:, :, :WIDTH], back[:, :, WIDTH:]
     weight = mixed @ v.transpose(0, 2, 1)
-    weight = weights * (weight - (weight * weights).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
-    asked, keys, values = weight @ k, weight.transpose(0, 2, 1) @ q, weights.transpose(0, 2, 1) @ mixed
+    weight = weights * (weight - (weight * weights).sum(axis=2, keepdims=True))
+    asked, keys, values = weight @ k * np.float32(WIDTH**-0.5), weight.transpose(0, 2, 1) @ q, weights.transpose(0, 2, 1) @ mixed
     g["query"][:], g["key"][:], g["value"][:] = sum_outer(x[:, HALF:], asked), sum_outer(x, keys), sum_outer(x, values)
     own = keys @ p["key"].T + values @ p["value"].T
     own[:, HALF:] += scored + asked @ p["query"].T
@@ -234,8 +237,8 @@ def id_logs(model: Model, ids: np.ndarray, ends: np.ndarray, end_id: int) -> np.
     """The natural logarithm of the probability of each id but the first after those before it, for texts in a row."""
     p, seen, at = unpack(model.flat), np.append(model.classes.of[ids], START), window_places(ends)
     logs = model.classes.log_share[ids]
-    for a in range(0, len(at), 128):
-        windows, scored = seen[at[a : a + 128]], at[a : a + 128, HALF + 1 :]
+    for a in range(0, len(at), TOGETHER):
+        windows, scored = seen[at[a : a + TOGETHER]], at[a : a + TOGETHER, HALF + 1 :]
         log_p = forward(p, model.follow, windows[:, :-1])[0]
         real = scored >= 0
         logs[scored[real]] += log_p[real, windows[:, HALF + 1 :][real]]
