@@ -43,16 +43,19 @@ def _size_limits(largest: int, percent: int) -> np.ndarray:
 def _part_digests(values: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Digests of the parts of each set, and where each set's digests start (with the end).
 
-    Elements are dealt to parts by their hash.  There is one part more than
+    Elements are dealt to parts by their hash.  There are more parts than
     similar sets of the size class can have different elements, so they are
-    equal in one part at least.  A set is dealt for its own class and for the next.
+    equal in one part at least.  If a set has elements in more parts than that,
+    one of these is equal, and its empty parts, which many sets share, are left
+    out.  A set is dealt for its own class and for the next.
     """
     size = np.diff(starts)
     limits = _size_limits(int(size.max(initial=0)), percent)
     found = []
     for step in (0, 1):
         largest = limits[np.searchsorted(limits, size, side="right") + step] - 1
-        parts = np.where(size > 0, 2 * largest * (100 - percent) // (100 + percent) + 1, 0)
+        apart = 2 * largest * (100 - percent) // (100 + percent)
+        parts = np.where(size > 0, apart + (apart + 15) // 20 + 1, 0)
         base = np.concatenate([[0], np.cumsum(parts)])
         at = np.repeat(base[:-1], size) + (values % np.repeat(np.maximum(parts, 1), size).astype(np.uint64)).astype(np.int64)
         mixed = mix(values)
@@ -60,7 +63,9 @@ def _part_digests(values: np.ndarray, starts: np.ndarray, percent: int) -> tuple
         low, high = (np.bincount(at, weights=half, minlength=base[-1]).astype(np.uint64) for half in (mixed & np.uint64(0xFFFFFFFF), mixed >> np.uint64(32)))
         number = np.arange(base[-1]) - np.repeat(base[:-1], parts)
         place = np.repeat(largest, parts).astype(np.uint64) << np.uint64(32) | number.astype(np.uint64)
-        found.append((parts, mix(low ^ mix(high ^ mix(place)))))
+        filled, owner = np.bincount(at, minlength=base[-1]) > 0, np.repeat(np.arange(size.size), parts)
+        kept = filled | (np.bincount(owner[filled], minlength=size.size) <= apart)[owner]
+        found.append((np.bincount(owner[kept], minlength=size.size), mix(low ^ mix(high ^ mix(place)))[kept]))
     (own, first), (more, second) = found
     owner = np.concatenate([np.repeat(np.arange(size.size), own), np.repeat(np.arange(size.size), more)])
     return np.concatenate([first, second])[np.argsort(owner, kind="stable")], np.concatenate([[0], np.cumsum(own + more)])
