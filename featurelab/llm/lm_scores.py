@@ -6,7 +6,7 @@ classes before it; an id's share of its class comes from its count.  On top of
 that stand the pairs and triples of ids that the training texts repeat: each
 takes its discounted share of what follows its beginning, and the attention
 model shares out the rest.  A word's probability is that of its ids, mixed with
-its frequency if it is a frequent word.
+its frequency.
 
 Training averages the steps that each partition takes on its own windows, so it
 uses every training text wherever it lies.  A text is scored in overlapping
@@ -41,7 +41,7 @@ RATE = 0.004
 BATCH = 16
 #: Windows scored at once.
 TOGETHER = 64
-#: Words at least this frequent are counted for each text at once; there are at most so many.
+#: So many words at most are looked up in memory, the most frequent ones; the others by a join.
 FREQUENT = 500_000
 #: The model holds at most so many pairs and triples, the most frequent ones, each short of ``DISCOUNT`` in its count.
 HELD_RUNS, DISCOUNT = 1_000_000, 0.75
@@ -372,8 +372,7 @@ def score_texts(docs: DataFrame, training: Column, definition_text: str, end_id:
     least = max(1, n // FREQUENT)
     known, known_counts = _by_key(words.where(F.col("c") > least))
 
-    # Frequencies are those among the frequent words and ends.
-    per_count = (1 - SPELLED) / max(1, int(known_counts.sum()) + ends)
+    per_count = (1 - SPELLED) / max(1, n)
     classes = make_classes(by_id)
     pairs, n_pairs = _most_frequent(counts, "pair")
     runs = make_runs(by_id, pairs, n_pairs, *_most_frequent(counts, "triple"))
@@ -400,13 +399,18 @@ def score_texts(docs: DataFrame, training: Column, definition_text: str, end_id:
             with np.errstate(divide="ignore"):
                 mixed = np.logaddexp(np.log(frequency), np.log(SPELLED) + spelled) / np.log(10)
             scores = np.bincount(np.repeat(np.arange(batch.num_rows), words + 1), weights=mixed, minlength=batch.num_rows)
-            lists = pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(hashes[~common]))
+            own = spelled[np.arange(hashes.size) + owner]
+            pairs = pa.StructArray.from_arrays([pa.array(hashes[~common]), pa.array(own[~common])], ["word", "spelled"])
+            lists = pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pairs)
             columns = [pa.array(words + 1), pa.array(np.bincount(owner[common], minlength=batch.num_rows)), pa.array(logs.astype(np.float64)), pa.array(scores, pa.float64()), lists]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *columns], ["doc", "n_tokens", "common", "logs", "score", "rare"])
 
-    scored = stored(texts.select("doc", "text").mapInArrow(score, "doc long, n_tokens long, common long, logs double, score double, rare array<long>"), "scores")
-    rare = scored.select("doc", F.explode("rare").alias("word")).join(words.where(F.col("c") <= least), "word")
-    rare = rare.groupBy("doc").agg(F.count(F.lit(1)).alias("found"), F.sum(F.log10(F.col("c") + 1)).alias("more"))
+    scored = stored(texts.select("doc", "text").mapInArrow(score, "doc long, n_tokens long, common long, logs double, score double, rare array<struct<word: long, spelled: double>>"), "scores")
+    rare = scored.select("doc", F.inline("rare")).join(words.where(F.col("c") <= least), "word")
+    # ln(1 + e^x), where x is the logarithm of the frequency's part over the spelled part.
+    x = F.log(F.col("c") * per_count) - float(np.log(SPELLED)) - F.col("spelled")
+    gain = (F.greatest(x, F.lit(0.0)) + F.log1p(F.exp(-F.abs(x)))) / float(np.log(10))
+    rare = rare.groupBy("doc").agg(F.count(F.lit(1)).alias("found"), F.sum(F.log10(F.col("c") + 1)).alias("more"), F.sum(gain).alias("gain"))
     end = float(np.log10(ends + 1.0))
     base = F.col("logs") + F.coalesce("more", F.lit(0.0)) + end - F.col("n_tokens") * float(np.log10(float(n + v + 1)))
     return scored.join(rare, "doc", "left").select(
@@ -415,5 +419,5 @@ def score_texts(docs: DataFrame, training: Column, definition_text: str, end_id:
         (F.col("common") + F.coalesce("found", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"),
     )

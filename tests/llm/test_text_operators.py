@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import featurelab
+from featurelab.llm import lm_scores
 from featurelab.llm.decontamination import find_contamination
 from featurelab.llm.fingerprints import signatures
 from featurelab.llm.language_id import identify_language, learn_profiles
@@ -191,6 +192,14 @@ def test_language_model_learns_what_follows_what(spark):
     assert held.where("score > 0.8 * base_score").count() == held.count() == 12
 
 
+def test_language_model_weighs_in_every_known_word(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, " ".join([*words(k, 30), f"once{k}", f"twice{k // 2}"])) for k in range(20)], DOCS)
+    score = lambda: {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 5 != 1, tokenizer_definition("word_bpe_49k.json"), 2).collect()}
+    in_memory = score()
+    monkeypatch.setattr(lm_scores, "FREQUENT", 1)
+    assert score() == pytest.approx(in_memory, abs=1e-3)
+
+
 def test_language_model_shares_sum_to_one():
     rng = np.random.default_rng(1)
     ids, end = np.concatenate([[2], rng.integers(3, 12, 400), [2]]), 2
