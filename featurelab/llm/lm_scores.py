@@ -9,7 +9,7 @@ model shares out the rest.  A word's probability is that of its ids, mixed with
 its frequency.
 
 Training averages the steps that each partition takes on its own windows, so it
-uses every training text wherever it lies.  A text is scored in overlapping
+uses every window of the training texts once, wherever it lies.  A text is scored in overlapping
 windows: each scores its second half, with the first half as context, so every
 id is scored once.
 """
@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +29,10 @@ from featurelab.llm.packing import WordTokens, word_tokens
 from featurelab.llm.storage import stored
 from featurelab.llm.words import slices
 
-OWN_CLASSES, SHARED_CLASSES = 48, 16
+OWN_CLASSES, SHARED_CLASSES = 448, 64
 #: The class that stands before a text's beginning.
 START = OWN_CLASSES + SHARED_CLASSES
-WIDTH, HALF = 16, 32
-#: One training window for so many windows of a text.
-WINDOWS_PER_TRAINED = 40
+WIDTH, HALF = 48, 32
 #: The share of a word's probability that comes from its ids rather than its frequency.
 SPELLED = 0.6
 ROUNDS = 4
@@ -70,7 +69,7 @@ def make_classes(counts: np.ndarray) -> Classes:
     share = np.cumsum(weights[rest]) / max(weights[rest].sum(), 1.0)
     of[rest] = OWN_CLASSES + np.minimum((share * SHARED_CLASSES).astype(np.int64), SHARED_CLASSES - 1)
     size = np.bincount(of, weights=weights, minlength=START)
-    return Classes(of, np.log(weights / size[of]), np.log(np.maximum(size, 1.0) / weights.sum()))
+    return Classes(of, np.log(weights / size[of]), np.log(np.maximum(size, 1e-9) / weights.sum()))
 
 
 SHAPES = {
@@ -275,13 +274,10 @@ class Tally:
         self._merge()
         for a in range(0, self.keys.size, 100_000):
             keys, counts = self.keys[a : a + 100_000], self.counts[a : a + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array([self.kind] * keys.size), pa.array(keys), pa.array(counts), pa.nulls(keys.size, pa.binary())], COUNTED)
+            yield pa.RecordBatch.from_arrays([pa.array([self.kind] * keys.size), pa.array(keys), pa.array(counts)], ["kind", "at", "n"])
         self.keys, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
 
-COUNTED = ["kind", "at", "n", "window"]
-
-
 def _by_key(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The two columns as arrays, sorted by the first."""
     keys, n = (column.to_numpy() for column in counts.toArrow().columns)
@@ -303,30 +299,30 @@ def _most_frequent(counts: DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray
     return _by_key(own.where(level >= least).select("at", "n"))
 
 
-def _train(windows: DataFrame, classes: Classes, follow: np.ndarray) -> np.ndarray:
+def _train(texts: DataFrame, definition: Broadcast, end_id: int, classes: Classes, follow: np.ndarray) -> np.ndarray:
     """The attention model's parameters.
 
     In each round, every partition learns from where the last round ended, and
     the parameters become the mean of what they learned, by their numbers of windows.
+    Each window has its turn in one of the rounds.
     """
-    context = windows.sparkSession.sparkContext
-    windows = windows.select("window", F.pmod(F.xxhash64("window"), F.lit(ROUNDS)).alias("round"))
+    context = texts.sparkSession.sparkContext
     flat = first_parameters()
     for k in range(ROUNDS):
-        start, rate = context.broadcast((flat, follow, np.append(classes.of, START))), RATE * 0.6**k
-
-        def learn(batches: Iterator[pa.RecordBatch], start=start, rate: float = rate) -> Iterator[pa.RecordBatch]:
-            (now, follow, classes), used = start.value, 0
-            for batch in batches:
-                if batch.num_rows:
-                    ids = np.frombuffer(b"".join(batch.column("window").to_pylist()), np.int32)
-                    now = steps(now, follow, classes[ids.reshape(batch.num_rows, -1)], rate)
-                    used += batch.num_rows
+        start, rate = context.broadcast((flat, follow, classes.of)), RATE * 0.6**k
+
+        def learn(batches: Iterator[pa.RecordBatch], start: Broadcast = start, rate: float = rate, k: int = k) -> Iterator[pa.RecordBatch]:
+            tokens, (now, follow, classes), before, used = word_tokens(definition.value), start.value, 0, 0
+            for batch in slices(batches, "text"):
+                ids, ends, *_ = encode_texts(tokens, batch.column("text"), end_id)
+                at = window_places(ends)
+                own = at[(k - before) % ROUNDS :: ROUNDS]
+                now = steps(now, follow, np.append(classes[ids], START)[own], rate)
+                before, used = before + len(at), used + len(own)
             if used:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(now.size)), pa.array(now.astype(np.float64) * used), pa.array(np.full(now.size, used))], ["at", "total", "n"])
 
-        own = windows.where(F.col("round") == k).select("window").mapInArrow(learn, "at long, total double, n long")
-        mean = own.groupBy("at").agg((F.sum("total") / F.sum("n")).alias("mean")).toArrow()
+        mean = texts.mapInArrow(learn, "at long, total double, n long").groupBy("at").agg((F.sum("total") / F.sum("n")).alias("mean")).toArrow()
         if mean.num_rows:
             flat = np.empty_like(flat)
             flat[mean["at"].to_numpy()] = mean["mean"].to_numpy()
@@ -350,18 +346,14 @@ def score_texts(docs: DataFrame, training: Column, definition_text: str, end_id:
         tokens = word_tokens(definition.value)
         tallies = [Tally(kind) for kind in ("word", "id", "pair", "triple")]
         for batch in slices(batches, "text"):
-            ids, ends, _, _, hashes = encode_texts(tokens, batch.column("text"), end_id)
+            ids, _, _, _, hashes = encode_texts(tokens, batch.column("text"), end_id)
             pairs, triples = run_keys(ids, end_id)
             for tally, keys in zip(tallies, (hashes, ids[1:], pairs, triples[triples >= 0]), strict=True):
                 yield from tally.add(keys)
-            at = window_places(ends)[batch.num_rows % WINDOWS_PER_TRAINED :: WINDOWS_PER_TRAINED]
-            found = pa.array([x.tobytes() for x in np.where(at >= 0, ids[at], -1).astype(np.int32)], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(["window"] * len(at), pa.string()), *[pa.nulls(len(at), pa.int64())] * 2, found], COUNTED)
         for tally in tallies:
             yield from tally.rows()
 
-    found = stored(learned.mapInArrow(count, "kind string, at long, n long, window binary"), "counted")
-    counts = stored(found.where("kind != 'window'").groupBy("kind", "at").agg(F.sum("n").alias("n")), "counts")
+    counts = stored(learned.mapInArrow(count, "kind string, at long, n long").groupBy("kind", "at").agg(F.sum("n").alias("n")), "counts")
     by_id = np.zeros(max(end_id + 1, WordTokens(definition_text).tokenizer.get_vocab_size()), np.int64)
     for row in counts.where("kind = 'id'").collect():
         by_id[row["at"]] = row["n"]
@@ -377,7 +369,7 @@ def score_texts(docs: DataFrame, training: Column, definition_text: str, end_id:
     pairs, n_pairs = _most_frequent(counts, "pair")
     runs = make_runs(by_id, pairs, n_pairs, *_most_frequent(counts, "triple"))
     follow = follow_logs(classes, pairs >> ID_BITS, pairs & (1 << ID_BITS) - 1, n_pairs)
-    flat = _train(found.where("kind = 'window'"), classes, follow)
+    flat = _train(learned, definition, end_id, classes, follow)
     shared = docs.sparkSession.sparkContext.broadcast((known, known_counts, Model(classes, follow, flat, runs)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -192,6 +192,13 @@ def test_language_model_learns_what_follows_what(spark):
     assert held.where("score > 0.8 * base_score").count() == held.count() == 12
 
 
+def test_language_model_learns_from_texts_of_one_window(spark, monkeypatch):
+    train, learned = lm_scores._train, []
+    monkeypatch.setattr(lm_scores, "_train", lambda *given: learned.append(train(*given)) or learned[0])
+    score_texts(spark.createDataFrame([(1, "one short text")], DOCS), F.lit(True), tokenizer_definition("word_bpe_49k.json"), 2)
+    assert np.abs(learned[0] - first_parameters()).max() > 0
+
+
 def test_language_model_weighs_in_every_known_word(spark, monkeypatch):
     docs = spark.createDataFrame([(k, " ".join([*words(k, 30), f"once{k}", f"twice{k // 2}"])) for k in range(20)], DOCS)
     score = lambda: {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 5 != 1, tokenizer_definition("word_bpe_49k.json"), 2).collect()}
