@@ -12,6 +12,10 @@ Training averages the steps that each partition takes on its own windows, so it
 uses every window of the training texts once, wherever it lies.  A text is scored in overlapping
 windows: each scores its second half, with the first half as context, so every
 id is scored once.
+
+Texts are scored in parts of a few megabytes.  Each part gets the counts of its own
+words, ids, pairs and triples by a join, so all that was counted is used, and no
+task holds more than its part needs.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,13 +44,11 @@ RATE = 0.004
 BATCH = 16
 #: Windows scored at once.
 TOGETHER = 64
-#: So many words at most are looked up in memory, the most frequent ones; the others by a join.
-FREQUENT = 500_000
-#: The model holds at most so many pairs and triples, the most frequent ones, each short of ``DISCOUNT`` in its count.
-HELD_RUNS, DISCOUNT = 1_000_000, 0.75
-#: Keys that a task counts before it passes them on.
-COUNTED_TOGETHER = 1_000_000
-#: Bits of an id in the key of a pair or triple.
+#: What each repeated pair and triple of ids leaves of its count to shorter runs.
+DISCOUNT = 0.75
+#: Bytes of text that get their counts together.
+PART_BYTES = 4 << 20
+#: Bits of an id in the key of a run of ids.
 ID_BITS = 20
 
 
@@ -101,9 +103,9 @@ def first_parameters(seed: int = 3) -> np.ndarray:
 
 def follow_logs(classes: Classes, before: np.ndarray, after: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The logarithm of each class's share among those that follow a class, from counts of
-    pairs of ids, evened out by the classes' own shares."""
+    pairs of classes, evened out by the classes' own shares."""
     table = np.exp(classes.log_size)[None, :] * np.full((START + 1, 1), 20.0)
-    np.add.at(table, (classes.of[before], classes.of[after]), counts)
+    np.add.at(table, (before, after), counts)
     return np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
@@ -184,55 +186,50 @@ def window_places(ends: np.ndarray) -> np.ndarray:
     return np.where((at >= ends[text, None]) & (at <= ends[text + 1, None]), at, -1)
 
 
-def run_keys(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the pair and of the triple that end at each id but the first; -1 for triples that begin before their text."""
-    pairs = ids[:-1] << ID_BITS | ids[1:]
-    triples = np.append(np.int64(-1), ids[:-2] << 2 * ID_BITS | pairs[1:])
-    triples[ids[:-1] == end_id] = -1
-    return pairs, triples
+def run_keys(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the single id, the pair and the triple that end at each id but the first; 0 for triples that begin before their text.
 
+    A run's key without its last ``ID_BITS`` bits is that of the run without its last id.
+    """
+    single = 1 << ID_BITS | ids
+    pairs = single[:-1] << ID_BITS | ids[1:]
+    triples = np.append(np.int64(0), pairs[:-1] << ID_BITS | ids[2:])
+    triples[ids[:-1] == end_id] = 0
+    return single[1:], pairs, triples
 
-class Runs(NamedTuple):
-    """Pairs and triples of ids by their keys, with their shares of what follows their beginnings, and
-    what each id and pair leaves to shorter runs."""
 
-    pairs: np.ndarray
-    pair_share: np.ndarray
-    triples: np.ndarray
-    triple_share: np.ndarray
-    id_rest: np.ndarray
-    pair_rest: np.ndarray
+def word_keys(hashes: np.ndarray) -> np.ndarray:
+    """Keys of words, below those of all runs."""
+    return hashes | np.iinfo(np.int64).min
 
 
-def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Each key's place in a sorted table, or the table's size."""
-    order = np.argsort(keys)
-    at = np.empty(keys.size, np.int64)
-    at[order] = np.searchsorted(table, keys[order])
-    found = np.append(table, -1)[at] == keys
-    return np.where(found & (keys >= 0), at, table.size)
+class Counts(NamedTuple):
+    """How often each of the sorted keys occurs and how many different ids follow it, with a zero at the end for all other keys."""
 
+    keys: np.ndarray
+    n: np.ndarray
+    followers: np.ndarray
 
-def make_runs(id_counts: np.ndarray, pairs: np.ndarray, n_pairs: np.ndarray, triples: np.ndarray, n_triples: np.ndarray) -> Runs:
-    """Shares from sorted keys and their counts.  A triple whose first pair is not held is left out."""
-    begins = pairs >> ID_BITS
-    pair_share = (n_pairs - DISCOUNT) / np.maximum(id_counts[begins], 1)
-    at = _find(pairs, triples >> ID_BITS)
-    triples, n_triples, at = triples[at < pairs.size], n_triples[at < pairs.size], at[at < pairs.size]
-    triple_share = (n_triples - DISCOUNT) / n_pairs[at]
-    id_rest = 1 - np.bincount(begins, weights=pair_share, minlength=id_counts.size)
-    pair_rest = 1 - np.bincount(at, weights=triple_share, minlength=pairs.size)
-    return Runs(pairs, np.append(pair_share, 0), triples, np.append(triple_share, 0), id_rest, np.append(pair_rest, 1))
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's place, or the place of the zero."""
+        order = np.argsort(keys)
+        at = np.empty(keys.size, np.int64)
+        at[order] = np.searchsorted(self.keys, keys[order])
+        return np.where(np.append(self.keys, 0)[at] == keys, at, self.keys.size)
+
+
+def make_counts(keys: np.ndarray, n: np.ndarray, followers: np.ndarray) -> Counts:
+    order = np.argsort(keys)
+    return Counts(keys[order], np.append(n[order], 0), np.append(followers[order], 0))
 
 
 class Model(NamedTuple):
     classes: Classes
     follow: np.ndarray
     flat: np.ndarray
-    runs: Runs
 
 
-def id_logs(model: Model, ids: np.ndarray, ends: np.ndarray, end_id: int) -> np.ndarray:
+def id_logs(model: Model, counts: Counts, ids: np.ndarray, ends: np.ndarray, end_id: int) -> np.ndarray:
     """The natural logarithm of the probability of each id but the first after those before it, for texts in a row."""
     p, seen, at = unpack(model.flat), np.append(model.classes.of[ids], START), window_places(ends)
     logs = model.classes.log_share[ids]
@@ -241,62 +238,33 @@ def id_logs(model: Model, ids: np.ndarray, ends: np.ndarray, end_id: int) -> np.
         log_p = forward(p, model.follow, windows[:, :-1])[0]
         real = scored >= 0
         logs[scored[real]] += log_p[real, windows[:, HALF + 1 :][real]]
-    runs, (pairs, triples) = model.runs, run_keys(ids, end_id)
-    pair = _find(runs.pairs, pairs)
-    before = np.append(runs.pairs.size, pair[:-1])
-    before[ids[:-1] == end_id] = runs.pairs.size
-    shorter = runs.pair_share[pair] + runs.id_rest[ids[:-1]] * np.exp(logs[1:])
-    return np.log(runs.triple_share[_find(runs.triples, triples)] + runs.pair_rest[before] * shorter)
-
-
-class Tally:
-    """Counts of keys, passed on as rows whenever there are many."""
-
-    def __init__(self, kind: str) -> None:
-        self.kind, self.keys, self.counts, self.parts = kind, np.zeros(0, np.int64), np.zeros(0, np.int64), []
-
-    def add(self, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-        self.parts.append(keys)
-        if sum(x.size for x in self.parts) > COUNTED_TOGETHER:
-            self._merge()
-            if self.keys.size > COUNTED_TOGETHER:
-                yield from self.rows()
-
-    def _merge(self) -> None:
-        keys, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *self.parts]), return_counts=True)
-        self.parts = []
-        at = np.searchsorted(self.keys, keys)
-        old = np.append(self.keys, -1)[at] == keys if self.keys.size else np.zeros(keys.size, bool)
-        self.counts[at[old]] += counts[old]
-        self.keys, self.counts = np.insert(self.keys, at[~old], keys[~old]), np.insert(self.counts, at[~old], counts[~old])
-
-    def rows(self) -> Iterator[pa.RecordBatch]:
-        self._merge()
-        for a in range(0, self.keys.size, 100_000):
-            keys, counts = self.keys[a : a + 100_000], self.counts[a : a + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array([self.kind] * keys.size), pa.array(keys), pa.array(counts)], ["kind", "at", "n"])
-        self.keys, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-
-def _by_key(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The two columns as arrays, sorted by the first."""
-    keys, n = (column.to_numpy() for column in counts.toArrow().columns)
-    order = np.argsort(keys)
-    return keys[order], n[order]
-
-
-def _most_frequent(counts: DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys and counts of the most frequent pairs or triples, ``HELD_RUNS`` at most."""
-    own = counts.where(F.col("kind") == kind)
-    level = F.floor(8 * F.log2("n"))
-    levels = own.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("n")).collect()
-    held, least = 0, 0
-    for row in sorted(levels, reverse=True):
-        held += row.n
-        if held > HELD_RUNS:
-            least = row.level + 1
-            break
-    return _by_key(own.where(level >= least).select("at", "n"))
+    single, pair, triple = (counts.find(keys) for keys in run_keys(ids, end_id))
+    before_pair = np.append(counts.find(np.array([1 << ID_BITS | end_id])), single[:-1])
+    before_triple = np.where(ids[:-1] == end_id, counts.keys.size, np.append(counts.keys.size, pair[:-1]))
+    chance = np.exp(logs[1:])
+    for run, before in ((pair, before_pair), (triple, before_triple)):
+        n = counts.n[before]
+        mixed = np.maximum(counts.n[run] - DISCOUNT, 0) + DISCOUNT * counts.followers[before] * chance
+        chance = np.where(n > 0, mixed / np.maximum(n, 1), chance)
+    return np.log(chance)
+
+
+def _follow(pairs: DataFrame, classes: Classes) -> np.ndarray:
+    """``follow_logs`` of all counted pairs of ids."""
+    shared = pairs.sparkSession.sparkContext.broadcast(classes.of)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of, total = shared.value, np.zeros(START * START, np.int64)
+        for batch in batches:
+            keys, n = (column.to_numpy() for column in batch.columns)
+            last = (1 << ID_BITS) - 1
+            np.add.at(total, of[keys >> ID_BITS & last] * START + of[keys & last], n)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
+
+    found = pairs.select("at", "n").mapInArrow(add_up, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    at = found["at"].to_numpy()
+    return follow_logs(classes, at // START, at % START, found["n"].to_numpy())
 
 
 def _train(texts: DataFrame, definition: Broadcast, end_id: int, classes: Classes, follow: np.ndarray) -> np.ndarray:
@@ -340,76 +308,61 @@ def score_texts(docs: DataFrame, training: Column, definition_text: str, end_id:
     """
     definition = docs.sparkSession.sparkContext.broadcast(definition_text)
     texts = docs.select(F.col(doc_id).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    learned = texts.where("training").select("text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = word_tokens(definition.value)
-        tallies = [Tally(kind) for kind in ("word", "id", "pair", "triple")]
-        for batch in slices(batches, "text"):
-            ids, _, _, _, hashes = encode_texts(tokens, batch.column("text"), end_id)
-            pairs, triples = run_keys(ids, end_id)
-            for tally, keys in zip(tallies, (hashes, ids[1:], pairs, triples[triples >= 0]), strict=True):
-                yield from tally.add(keys)
-        for tally in tallies:
-            yield from tally.rows()
-
-    counts = stored(learned.mapInArrow(count, "kind string, at long, n long").groupBy("kind", "at").agg(F.sum("n").alias("n")), "counts")
+        """Each part's texts, and its keys with their counts in the training texts."""
+        tokens, part = word_tokens(definition.value), TaskContext.get().partitionId() << 32
+        names = ["part", "at", "n", "text"]
+        for part, batch in enumerate(slices(batches, "text", PART_BYTES), part):
+            ids, ends, _, starts, hashes = encode_texts(tokens, batch.column("text"), end_id)
+            learned = batch.column("training").to_numpy(zero_copy_only=False)
+            by_id = np.repeat(learned, np.diff(ends))
+            for keys, own in ((word_keys(hashes), np.repeat(learned, np.diff(starts))), *((keys, by_id) for keys in run_keys(ids, end_id))):
+                keys, at = np.unique(keys, return_inverse=True)
+                n = np.bincount(at, weights=own, minlength=keys.size).astype(np.int64)
+                keys, n = keys[keys != 0], n[keys != 0]
+                for a in range(0, keys.size, 100_000):
+                    some = keys[a : a + 100_000]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(some.size, part)), pa.array(some), pa.array(n[a : a + 100_000]), pa.nulls(some.size, pa.string())], names)
+            rows = batch.num_rows
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(rows, part)), batch.column("doc").cast(pa.int64()), pa.nulls(rows, pa.int64()), batch.column("text")], names)
+
+    found = stored(texts.mapInArrow(count, "part long, at long, n long, text string"), "parts")
+    needed = found.where("text is null")
+    counts = stored(needed.where("n > 0").groupBy("at").agg(F.sum("n").alias("n")), "counts")
     by_id = np.zeros(max(end_id + 1, WordTokens(definition_text).tokenizer.get_vocab_size()), np.int64)
-    for row in counts.where("kind = 'id'").collect():
-        by_id[row["at"]] = row["n"]
+    for row in counts.where(F.col("at").between(1 << ID_BITS, (2 << ID_BITS) - 1)).collect():
+        by_id[row["at"] - (1 << ID_BITS)] = row["n"]
     ends = int(by_id[end_id])
-    words = counts.where("kind = 'word'").select(F.col("at").alias("word"), F.col("n").alias("c"))
-    total = words.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
+    total = counts.where("at < 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     n, v = total.n + ends, total.v + (ends > 0)
-    least = max(1, n // FREQUENT)
-    known, known_counts = _by_key(words.where(F.col("c") > least))
 
-    per_count = (1 - SPELLED) / max(1, n)
     classes = make_classes(by_id)
-    pairs, n_pairs = _most_frequent(counts, "pair")
-    runs = make_runs(by_id, pairs, n_pairs, *_most_frequent(counts, "triple"))
-    follow = follow_logs(classes, pairs >> ID_BITS, pairs & (1 << ID_BITS) - 1, n_pairs)
-    flat = _train(learned, definition, end_id, classes, follow)
-    shared = docs.sparkSession.sparkContext.broadcast((known, known_counts, Model(classes, follow, flat, runs)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = word_tokens(definition.value)
-        known, known_counts, model = shared.value
-        for batch in slices(batches, "text"):
+    follow = _follow(counts.where(F.col("at").between(1 << 2 * ID_BITS, (2 << 2 * ID_BITS) - 1)), classes)
+    flat = _train(texts.where("training").select("text"), definition, end_id, classes, follow)
+    shared = docs.sparkSession.sparkContext.broadcast(Model(classes, follow, flat))
+
+    def score(own: pa.Table, counted: pa.Table) -> pa.Table:
+        tokens, model, scored = word_tokens(definition.value), shared.value, []
+        counts = make_counts(*(counted[name].to_numpy() for name in ("at", "n", "followers")))
+        for batch in slices(own.to_batches(), "text"):
             ids, text_ends, word_ends, starts, hashes = encode_texts(tokens, batch.column("text"), end_id)
-            words = np.diff(starts)
-            at = np.minimum(np.searchsorted(known, hashes), max(known.size - 1, 0))
-            common = known[at] == hashes if known.size else np.zeros(hashes.size, bool)
-            owner = np.repeat(np.arange(batch.num_rows), words)
-            logs = np.bincount(owner[common], weights=np.log10(known_counts[at[common]] + 1.0), minlength=batch.num_rows)
-            rare = np.concatenate([[0], np.cumsum(~common)])[starts]
-            frequency = np.zeros(hashes.size)
-            frequency[common] = known_counts[at[common]] * per_count
             # Words and ends in the order of the texts, each with the ids up to its own end.
-            frequency, stops = np.insert(frequency, starts[1:], ends * per_count), np.insert(word_ends, starts[1:], text_ends[1:])
-            spelled = np.diff(np.concatenate([[0.0], np.cumsum(id_logs(model, ids, text_ends, end_id))])[np.append(0, stops)])
+            known, stops = np.insert(counts.n[counts.find(word_keys(hashes))], starts[1:], ends), np.insert(word_ends, starts[1:], text_ends[1:])
+            spelled = np.diff(np.concatenate([[0.0], np.cumsum(id_logs(model, counts, ids, text_ends, end_id))])[np.append(0, stops)])
             with np.errstate(divide="ignore"):
-                mixed = np.logaddexp(np.log(frequency), np.log(SPELLED) + spelled) / np.log(10)
-            scores = np.bincount(np.repeat(np.arange(batch.num_rows), words + 1), weights=mixed, minlength=batch.num_rows)
-            own = spelled[np.arange(hashes.size) + owner]
-            pairs = pa.StructArray.from_arrays([pa.array(hashes[~common]), pa.array(own[~common])], ["word", "spelled"])
-            lists = pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pairs)
-            columns = [pa.array(words + 1), pa.array(np.bincount(owner[common], minlength=batch.num_rows)), pa.array(logs.astype(np.float64)), pa.array(scores, pa.float64()), lists]
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), *columns], ["doc", "n_tokens", "common", "logs", "score", "rare"])
-
-    scored = stored(texts.select("doc", "text").mapInArrow(score, "doc long, n_tokens long, common long, logs double, score double, rare array<struct<word: long, spelled: double>>"), "scores")
-    rare = scored.select("doc", F.inline("rare")).join(words.where(F.col("c") <= least), "word")
-    # ln(1 + e^x), where x is the logarithm of the frequency's part over the spelled part.
-    x = F.log(F.col("c") * per_count) - float(np.log(SPELLED)) - F.col("spelled")
-    gain = (F.greatest(x, F.lit(0.0)) + F.log1p(F.exp(-F.abs(x)))) / float(np.log(10))
-    rare = rare.groupBy("doc").agg(F.count(F.lit(1)).alias("found"), F.sum(F.log10(F.col("c") + 1)).alias("more"), F.sum(gain).alias("gain"))
-    end = float(np.log10(ends + 1.0))
-    base = F.col("logs") + F.coalesce("more", F.lit(0.0)) + end - F.col("n_tokens") * float(np.log10(float(n + v + 1)))
-    return scored.join(rare, "doc", "left").select(
-        F.col("doc").alias(doc_id),
-        "n_tokens",
-        (F.col("common") + F.coalesce("found", F.lit(0)) + int(ends > 0)).alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"),
-    )
+                mixed = np.logaddexp(np.log(known * ((1 - SPELLED) / max(1, n))), np.log(SPELLED) + spelled) / np.log(10)
+            words = np.diff(starts) + 1
+            owner = np.repeat(np.arange(batch.num_rows), words)
+            sums = [np.bincount(owner, weights=x, minlength=batch.num_rows) for x in (known > 0, np.log10((known + 1.0) / (n + v + 1)), mixed)]
+            columns = [words, sums[0].astype(np.int64), np.full(words.size, n), *sums[1:]]
+            scored.append(pa.RecordBatch.from_arrays([batch.column("doc"), *map(pa.array, columns)], ["doc", "n_tokens", "n_known", "train_tokens", "base_score", "score"]))
+        return pa.Table.from_batches(scored)
+
+    # A run's followers are the counted runs that are longer by one id.
+    longer = counts.where(F.col("at") >= 1 << 2 * ID_BITS).select(F.shiftright("at", ID_BITS).alias("at"), F.lit(0).alias("n"), F.lit(1).alias("followers"))
+    known = counts.select("at", "n", F.lit(0).alias("followers")).unionByName(longer).groupBy("at").agg(F.sum("n").alias("n"), F.sum("followers").alias("followers"))
+    counted = needed.select("part", "at").join(known, "at").groupBy("part")
+    own = found.where("text is not null").select(F.col("part").alias("own_part"), F.col("at").alias("doc"), "text").groupBy("own_part")
+    scored = own.cogroup(counted).applyInArrow(score, "doc long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return stored(scored, "scores").withColumnRenamed("doc", doc_id)

@@ -18,7 +18,7 @@ from featurelab.llm.decontamination import find_contamination
 from featurelab.llm.fingerprints import signatures
 from featurelab.llm.language_id import identify_language, learn_profiles
 from featurelab.llm.line_dedup import dedup_lines
-from featurelab.llm.lm_scores import HALF, START, first_parameters, follow_logs, forward, gradient, id_logs, make_classes, make_runs, Model, run_keys, score_texts, unpack
+from featurelab.llm.lm_scores import HALF, START, first_parameters, follow_logs, forward, gradient, id_logs, ID_BITS, make_classes, make_counts, Model, run_keys, score_texts, SPELLED, unpack
 from featurelab.llm.ngram_join import near_duplicates
 from featurelab.llm.packing import WordTokens, pack, token_pieces
 from featurelab.llm.quality import score_quality, train_quality
@@ -199,21 +199,34 @@ def test_language_model_learns_from_texts_of_one_window(spark, monkeypatch):
     assert np.abs(learned[0] - first_parameters()).max() > 0
 
 
-def test_language_model_weighs_in_every_known_word(spark, monkeypatch):
-    docs = spark.createDataFrame([(k, " ".join([*words(k, 30), f"once{k}", f"twice{k // 2}"])) for k in range(20)], DOCS)
-    score = lambda: {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 5 != 1, tokenizer_definition("word_bpe_49k.json"), 2).collect()}
-    in_memory = score()
-    monkeypatch.setattr(lm_scores, "FREQUENT", 1)
-    assert score() == pytest.approx(in_memory, abs=1e-3)
+def test_language_model_weighs_in_every_known_word(spark):
+    # Made-up words, each once in the training texts and once, among others, in a held-out one.
+    rare = [f"{a}{b}" for a, b in zip(words(1, 200), words(2, 200)) if a != b]
+    rare = [f"{w}{k}" for k, w in enumerate(rare)]
+    rows = [(k, " ".join(rare[k::10])) for k in range(10)] + [(k + 10, " ".join(rare[k * 10 : k * 10 + 10])) for k in range(10)]
+    for r in score_texts(spark.createDataFrame(rows, DOCS), F.col("doc_id") < 10, tokenizer_definition("word_bpe_49k.json"), 2).where("doc_id >= 10").collect():
+        assert r.n_known == r.n_tokens == 11
+        assert r.score >= 11 * math.log10((1 - SPELLED) / r.train_tokens)
+
+
+def test_language_model_uses_every_counted_run(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, " ".join(words(k % 7, 60))) for k in range(21)], DOCS)
+    score = lambda: {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 14, tokenizer_definition("word_bpe_49k.json"), 2).collect()}
+    whole = score()
+    # Neither the size of the parts nor a limit on what is held in memory may change a score.
+    for name in ("PART_BYTES", "HELD_RUNS"):
+        monkeypatch.setattr(lm_scores, name, 10, raising=False)
+    assert score() == pytest.approx(whole, abs=1e-3)
 
 
 def test_language_model_shares_sum_to_one():
     rng = np.random.default_rng(1)
     ids, end = np.concatenate([[2], rng.integers(3, 12, 400), [2]]), 2
-    (pairs, n_pairs), (triples, n_triples) = (np.unique(k[k >= 0], return_counts=True) for k in run_keys(ids, end))
-    counts = np.bincount(ids[1:], minlength=12)
-    classes = make_classes(counts)
-    model = Model(classes, follow_logs(classes, ids[:-1], ids[1:], 1), first_parameters(), make_runs(counts, pairs, n_pairs, triples, n_triples))
-    total = sum(np.exp(id_logs(model, np.array([end, *ids[1:80], z, end]), np.array([0, 81]), end)[79]) for z in range(12) if z != end)
-    last = np.exp(id_logs(model, np.array([end, *ids[1:80], end]), np.array([0, 80]), end)[79])
+    keys, n = np.unique(np.concatenate(run_keys(ids, end)), return_counts=True)
+    keys, n = keys[keys != 0], n[keys != 0]
+    counts = make_counts(keys, n, np.array([(keys >> ID_BITS == k).sum() for k in keys]))
+    classes = make_classes(np.bincount(ids[1:], minlength=12))
+    model = Model(classes, follow_logs(classes, classes.of[ids[:-1]], classes.of[ids[1:]], 1), first_parameters())
+    total = sum(np.exp(id_logs(model, counts, np.array([end, *ids[1:80], z, end]), np.array([0, 81]), end)[79]) for z in range(12) if z != end)
+    last = np.exp(id_logs(model, counts, np.array([end, *ids[1:80], end]), np.array([0, 80]), end)[79])
     assert total + last == pytest.approx(1, abs=0.02)
