@@ -16,13 +16,19 @@ from featurelab.llm.language_id import UNKNOWN, identify_language, learn_profile
 from featurelab.llm.line_dedup import dedup_lines
 from featurelab.llm.ngram_join import near_duplicates
 from featurelab.llm.packing import pack, token_pieces
-from featurelab.llm.queries import END_ID, WORD_TOKENIZER, held_out, table, tokenizer_definition
+from featurelab.llm.queries import END_ID, WORD_TOKENIZER, table, tokenizer_definition
 from featurelab.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no learned language: those without text or letters."""
-    profiles = learn_profiles(docs.where(~held_out(3, 1)))
+    """Drops documents in no learned language: those without text or letters.
+
+    All documents with a language are learned from.  If there are none, every
+    document with a letter stays.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify_language(docs, profiles).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

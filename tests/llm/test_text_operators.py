@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import featurelab
+from corpus_pipeline import keep_known_languages
 from featurelab.llm import lm_scores
 from featurelab.llm.decontamination import find_contamination
 from featurelab.llm.fingerprints import signatures
@@ -138,6 +139,11 @@ def test_language_profiles_tell_held_out_texts_apart(spark):
     assert identify_language(docs, {}).where("lang_pred != 'und'").count() == 0
 
 
+def test_documents_stay_when_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 %", None), (3, None, None), (4, "é", None)], DOCS + ", lang string")
+    assert {r.doc_id for r in keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
 def test_benchmark_items_are_found_in_long_documents_only_where_they_stand(spark):
     item = " ".join(words(5, 30))
     rows = [(1, " ".join(words(6, 3000)) + " " + item.upper() + ". " + " ".join(words(7, 3000))), (2, " ".join(words(8, 500))), (3, "Yes!"), (4, "well yes"), (5, None), (6, ""), (7, " ".join(item.split()[:15]))]
