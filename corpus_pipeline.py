@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.llm.decontamination import find_contamination
-from featurelab.llm.language_id import UNKNOWN, identify_language, learn_profiles
+from featurelab.llm.language_id import identify_language, learn_profiles
 from featurelab.llm.line_dedup import dedup_lines
 from featurelab.llm.ngram_join import near_duplicates
 from featurelab.llm.packing import pack, token_pieces
@@ -21,7 +21,7 @@ from featurelab.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no learned language: those without text or letters.
+    """Drops documents in no learned language: those without text or letters, or that share no n-gram with any language.
 
     All documents with a language are learned from.  If there are none, every
     document with a letter stays.
@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     profiles = learn_profiles(docs)
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify_language(docs, profiles).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    return identify_language(docs, profiles).where(F.col("score") > 0).select(docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -144,6 +144,11 @@ def test_documents_stay_when_no_language_is_labelled(spark):
     assert {r.doc_id for r in keep_known_languages(spark, docs, "").collect()} == {1, 4}
 
 
+def test_documents_in_no_learned_language_are_dropped(spark):
+    docs = spark.createDataFrame([(1, "some more text", "en"), (2, "met some", None), (3, "жук и чай", None), (4, "12 %", None)], DOCS + ", lang string")
+    assert {r.doc_id for r in keep_known_languages(spark, docs, "").collect()} == {1, 2}
+
+
 def test_benchmark_items_are_found_in_long_documents_only_where_they_stand(spark):
     item = " ".join(words(5, 30))
     rows = [(1, " ".join(words(6, 3000)) + " " + item.upper() + ". " + " ".join(words(7, 3000))), (2, " ".join(words(8, 500))), (3, "Yes!"), (4, "well yes"), (5, None), (6, ""), (7, " ".join(item.split()[:15]))]
