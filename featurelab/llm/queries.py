@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurelab.llm.byte_bpe import decoded, encode
 from featurelab.llm.decontamination import find_contamination
 from featurelab.llm.language_id import identify_language, learn_profiles
 from featurelab.llm.line_dedup import dedup_lines
@@ -27,6 +28,8 @@ URL_RULES = (
 #: Vocabulary of lower-case words that drops white space, and the id that ends a document.
 WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
 GOOD_SCORE = 0.7
+#: Ranks of a byte-level vocabulary for many languages.
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -96,3 +99,15 @@ def run_quality(spark: SparkSession, root: str) -> DataFrame:
     net = train_quality(docs.where(~held_out(4, 2)), table(spark, root, "labels"))
     scored = score_quality(docs, net)
     return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def run_byte_bpe(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's token ids under a byte-level vocabulary, and the bytes they stand for, as digests."""
+    ranks = tokenizer_definition(BYTE_RANKS)
+    ids = encode(table(spark, root, "documents"), ranks)
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
