@@ -47,7 +47,7 @@ def test_proofs_equal_trees_built_level_by_level(spark, monkeypatch, levels):
     random.Random(1).shuffle(rows)
     df = spark.createDataFrame(rows, "id long, lang string, digest string").withColumn("tree", F.lit(0)).repartition(5)
     out = manifest(df, "lang", "id")
-    got = out.select("id", "lang", "leaf", "subroot", "root", proof_digest(F.col("path")), (folded_root(F.col("leaf"), F.col("path")) == F.col("root")).alias("ok")).collect()
+    got = out.select("id", "lang", "digest", "subroot", "root", proof_digest(F.col("path")), (folded_root(F.col("digest"), F.col("path")) == F.col("root")).alias("ok")).collect()
     assert all(r.ok for r in got)
     assert sorted((tuple(r)[:6] for r in got), key=str) == by_hand(rows)
 
