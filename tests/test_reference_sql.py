@@ -4,7 +4,7 @@ import pytest
 
 from compare import diff, duck_connection
 from conftest import data_dir
-from featurelab.plans import audits, core_gpa, demographics, grades, labels, model_input, school_history
+from featurelab.plans import audits, core_gpa, course_input, demographics, grades, labels, model_input, school_history
 from featurelab.plans.reference_sql import load_reference_sql
 
 QUERIES = {
@@ -43,6 +43,7 @@ QUERIES = {
     "schools_without_cluster": school_history.run_schools_without_cluster,
     "model_input": model_input.run_model_input,
     "model_input_with_aid": model_input.run_model_input_with_aid,
+    "course_model_input": course_input.run_course_model_input,
     "aid_year_join": model_input.run_aid_year_join,
     "auto_key_join": model_input.run_auto_key_join,
     "feature_key_check": model_input.run_feature_key_check,
