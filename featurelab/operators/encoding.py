@@ -7,33 +7,30 @@ back together.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def pivot_sum(
+def pivot_columns(
     df: DataFrame,
     index: Sequence[str],
     col: str,
-    value: str,
-    categories: Sequence[str],
-    fill: int = 0,
+    value: Column | str,
+    names: Mapping[str, str],
+    how: Callable[[Column], Column] = F.sum,
 ) -> DataFrame:
-    """One summed column per listed category of ``col``, named
-    ``<value>_SUM_<col>_<category>``; categories absent from a group get ``fill``.
+    """One column per listed category of ``col``: ``how`` of ``value`` over the rows of that category.
 
-    Categories are always given, so Spark does not scan for them and NULL or
-    unlisted values add no column.
+    ``names`` maps each category, compared exactly, to its column's name.  As
+    the categories are given, Spark does not scan for them, and all columns come
+    from one grouped pass.  A category that a group lacks is NULL; groups with
+    none of the categories are absent.
     """
-    aggs = [
-        F.coalesce(F.sum(F.when(F.col(col) == F.lit(cat), F.col(value))), F.lit(fill))
-        .cast("bigint")
-        .alias(f"{value}_SUM_{col}_{cat}")
-        for cat in categories
-    ]
-    return df.groupBy(*index).agg(*aggs)
+    value = F.col(value) if isinstance(value, str) else value
+    known = df.where(F.col(col).isin(*names)).select(*index, F.col(col).alias("__category"), value.alias("__value"))
+    return known.groupBy(*index).agg(*[how(F.when(F.col("__category") == c, F.col("__value"))).alias(n) for c, n in names.items()])
 
 
 def indicator_counts(

@@ -61,16 +61,9 @@ def entering_cohort(profile: DataFrame) -> DataFrame:
     )
 
 
-def latest_high_school(
-    profile: DataFrame, education: DataFrame, institution: DataFrame
-) -> DataFrame:
-    """Each cohort person's most recently finished known high school.
-
-    An undated school ranks above every dated one; ties go to the greater
-    school code, then the greater high-school GPA (NULL last).
-    """
-    cohort = cohort_rows(profile).groupBy("person_uid").agg(F.min(PERIOD).alias(PERIOD))
-    cand = exclude_codes(
+def known_high_schools(education: DataFrame) -> DataFrame:
+    """Education rows at known high schools, with the GPA as a number."""
+    return exclude_codes(
         education.where(F.col("institution_type") == F.lit(HIGH_SCHOOL_TYPE)),
         "institution",
         UNKNOWN_SCHOOL_CODES,
@@ -80,8 +73,12 @@ def latest_high_school(
         "secondary_school_grad_date",
         parse_decimal_text("school_gpa").alias("hs_gpa"),
     )
-    top = latest_per_key(
-        cand.join(cohort, "person_uid", "inner"),
+
+
+def newest_school(schools: DataFrame) -> DataFrame:
+    """Each person's most recently finished school among ``schools``; see ``latest_high_school`` for ties."""
+    return latest_per_key(
+        schools,
         ["person_uid"],
         [
             F.col("secondary_school_grad_date").desc_nulls_first(),
@@ -89,6 +86,18 @@ def latest_high_school(
             F.col("hs_gpa").desc_nulls_last(),
         ],
     )
+
+
+def latest_high_school(
+    profile: DataFrame, education: DataFrame, institution: DataFrame
+) -> DataFrame:
+    """Each cohort person's most recently finished known high school.
+
+    An undated school ranks above every dated one; ties go to the greater
+    school code, then the greater high-school GPA (NULL last).
+    """
+    cohort = cohort_rows(profile).groupBy("person_uid").agg(F.min(PERIOD).alias(PERIOD))
+    top = newest_school(known_high_schools(education).join(cohort, "person_uid", "inner"))
     nations = broadcast_if_small(
         institution.select("institution", F.col("nation").alias("hs_nation"))
     )
@@ -259,7 +268,8 @@ def level_asof(
     holding most schools adds one row per period to its window; the answer is
     joined back to the schools by equality.  Output: institution,
     academic_period, level, group_code, number_of_students, mean_gpa (the
-    mean may be NULL when the newest row has no known GPA).
+    mean may be NULL when the newest row has no known GPA), and
+    baseline_period, the period of that prior mean.
     """
     means = level_prior_means(history, levels)
     mapped = level_mapping(pairs, clusters, institution, levels)
@@ -277,7 +287,9 @@ def level_asof(
         ["institution", "academic_period", LEVEL],
         [F.col("__matched").desc(), F.col(GROUP).asc()],
     )
-    return best.select("institution", "academic_period", LEVEL, GROUP, "number_of_students", "mean_gpa")
+    return best.select(
+        "institution", "academic_period", LEVEL, GROUP, "number_of_students", "mean_gpa", F.col("__matched").alias("baseline_period")
+    )
 
 
 def _level_values(pairs, history, clusters, institution, level: str) -> DataFrame:

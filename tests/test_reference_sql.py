@@ -4,7 +4,7 @@ import pytest
 
 from compare import diff, duck_connection
 from conftest import data_dir
-from featurelab.plans import audits, core_gpa, course_input, demographics, grades, labels, model_input, school_history
+from featurelab.plans import applicants, audits, core_gpa, course_input, demographics, grades, labels, leakage, model_input, school_history, subjects
 from featurelab.plans.reference_sql import load_reference_sql
 
 QUERIES = {
@@ -44,6 +44,9 @@ QUERIES = {
     "model_input": model_input.run_model_input,
     "model_input_with_aid": model_input.run_model_input_with_aid,
     "course_model_input": course_input.run_course_model_input,
+    "applicant_model_input": applicants.run_applicant_model_input,
+    "subject_gpa_features": subjects.run_subject_gpa_features,
+    "feature_leakage_audit": leakage.run_feature_leakage_audit,
     "aid_year_join": model_input.run_aid_year_join,
     "auto_key_join": model_input.run_auto_key_join,
     "feature_key_check": model_input.run_feature_key_check,
