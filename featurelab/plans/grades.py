@@ -7,6 +7,9 @@ the newest version of each key.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -15,8 +18,12 @@ from featurelab.operators.cohorts import cohort_filter, exclude_terms
 from featurelab.operators.latest import latest_per_key
 from featurelab.operators.sizing import broadcast_if_small
 from featurelab.plans.rules import GRADE_KEY, INSTITUTIONAL_TERM_END, SUMMER_SUFFIXES
-from featurelab.sources.sinks import output_root, write_keyed
+from featurelab.sources.sinks import output_root
 from featurelab.sources.tables import SourceTables
+from featurelab.streaming.changelog import BATCH, ChangeLog
+
+#: Steps in which the grade rows are merged, of equal spans of load dates.
+LOADS = 4
 
 TERM_GPA_COLUMNS = (
     "person_uid",
@@ -44,15 +51,30 @@ def term_gpa_upsert(grades: DataFrame) -> DataFrame:
     return latest_per_key(grades.select(*TERM_GPA_COLUMNS), list(GRADE_KEY), version_order())
 
 
-def merge_grade_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of grade rows into a current-state table.
+def merge_loads(spark: SparkSession, grades: DataFrame, path: str, loads: int = LOADS) -> DataFrame:
+    """The current-state table under ``path`` after merging ``grades`` into it, in ``loads`` steps by load date.
 
-    Newer versions replace a key's row, new keys are inserted, and a row older
-    than the one held changes nothing.  Merging the same batch twice gives the
-    same table, so a replayed batch is harmless.
+    Each step adds its own newest version per key to the table's change log, so
+    a step costs what it loads.  Newer versions replace a key's row, new keys
+    are inserted, and an older row changes nothing; so merging a load again
+    leaves the table as it is.  The last step writes the merged table.
     """
-    both = current.select(*TERM_GPA_COLUMNS).unionByName(batch.select(*TERM_GPA_COLUMNS))
-    return term_gpa_upsert(both)
+    table = ChangeLog(spark, path)
+    day = F.to_date("activity_date")
+    first, last = grades.agg(F.min(day), F.max(day)).first()
+    begun = table.versions()
+    step = begun[-1] + 1 if begun else 0
+    bounds = [first + (last - first + dt.timedelta(days=1)) * k / loads for k in range(loads + 1)] if first else []
+    for low, high in zip(bounds, bounds[1:], strict=False):
+        within = (F.col("activity_date") >= F.lit(low)) & (F.col("activity_date") < F.lit(high))
+        # Rows without a date rank below all others, so they come with the first load.
+        load = grades.where(within | F.col("activity_date").isNull() if low == first else within)
+        table.write(term_gpa_upsert(load), step, key="person_uid")
+        step += 1
+    if not step:
+        return term_gpa_upsert(grades)
+    table.compact_reduced(term_gpa_upsert, step - 1, key="person_uid")
+    return table.read_changes().drop(BATCH)
 
 
 def grade_change_log(grades: DataFrame) -> DataFrame:
@@ -142,12 +164,8 @@ def person_id_conflicts(grades: DataFrame) -> DataFrame:
 
 
 def run_term_gpa_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Build the current-state grade table, stored grouped by person, and return it."""
-    t = SourceTables(spark, root)
-    path = write_keyed(
-        term_gpa_upsert(t.term_gpa), output_root(spark), "grades", "term_gpa_current", "person_uid"
-    )
-    return spark.read.parquet(path)
+    """Merge the grade rows, load by load, into the current-state table, and return it."""
+    return merge_loads(spark, SourceTables(spark, root).term_gpa, f"{output_root(spark)}/grades/term_gpa_current-{uuid.uuid4().hex}")
 
 
 def run_grade_change_log(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,8 @@ Stages:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -110,18 +112,19 @@ def latest_high_school(
 
 
 def first_term_history(
-    latest: DataFrame, grades: DataFrame, clusters: DataFrame
+    latest: DataFrame, grades: DataFrame, clusters: DataFrame, carry: Sequence[str] = ()
 ) -> DataFrame:
     """First-term institutional term-end grade rows of cohort persons, with school,
     cluster and nation.  Repeated grade rows and a school's several clusters
-    each give extra rows; persons without such a grade row are absent."""
+    each give extra rows; persons without such a grade row are absent.  ``carry``
+    names columns of the grade rows to keep."""
     g = cohort_filter(grades, INSTITUTIONAL_TERM_END).select(
-        "person_uid", F.col("academic_period").alias(PERIOD), F.col("gpa").alias("first_term_gpa")
+        "person_uid", F.col("academic_period").alias(PERIOD), F.col("gpa").alias("first_term_gpa"), *carry
     )
     h = latest.join(g, ["person_uid", PERIOD], "inner")
     cl = broadcast_if_small(clusters.select("institution", "cluster"))
     return h.join(cl, "institution", "left").select(
-        "person_uid", "institution", "cluster", "hs_nation", PERIOD, "first_term_gpa"
+        "person_uid", "institution", "cluster", "hs_nation", PERIOD, "first_term_gpa", *carry
     )
 
 
@@ -152,8 +155,8 @@ LEVEL = "level"
 GROUP = "group_code"
 
 
-def level_history(history: DataFrame, levels=LEVELS) -> DataFrame:
-    """History rows in long form, once per level: (level, group_code, person, period, gpa)."""
+def level_history(history: DataFrame, levels=LEVELS, carry: Sequence[str] = ()) -> DataFrame:
+    """History rows in long form, once per level: (level, group_code, person, period, gpa, and ``carry``)."""
     parts = [
         history.where(F.col(LEVEL_COLUMNS[lv]).isNotNull()).select(
             F.lit(lv).alias(LEVEL),
@@ -161,6 +164,7 @@ def level_history(history: DataFrame, levels=LEVELS) -> DataFrame:
             "person_uid",
             PERIOD,
             "first_term_gpa",
+            *carry,
         )
         for lv in levels
     ]

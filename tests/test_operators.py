@@ -203,31 +203,25 @@ def test_broadcast_only_below_the_limit(spark):
     assert "broadcast" not in plan_big.lower()
 
 
-@pytest.mark.parametrize("cuts", [1, 3])
-def test_grade_merges_in_batches_equal_one_pass(spark, cuts):
+@pytest.mark.parametrize("loads", [1, 3])
+def test_grade_merges_in_loads_equal_one_pass(spark, out_dir, loads):
     from conftest import data_dir
-    from featurelab.plans.grades import merge_grade_batch, term_gpa_upsert
+    from featurelab.plans.grades import merge_loads, term_gpa_upsert
     from featurelab.sources.tables import SourceTables
 
-    grades = SourceTables(spark, data_dir("sf0.01")).term_gpa
-    # load batches in activity_date order; rows without a date come last
-    stamped = grades.withColumn("__t", F.unix_micros(F.col("activity_date").cast("timestamp")))
-    qs = stamped.approxQuantile("__t", [i / (cuts + 1) for i in range(1, cuts + 1)], 0.0)
-    edges = [None, *qs, None]
-    batches = []
-    for lo, hi in zip(edges, edges[1:]):
-        b = stamped
-        if lo is not None:
-            b = b.where(F.col("__t") > F.lit(lo))
-        if hi is not None:
-            b = b.where(F.col("__t") <= F.lit(hi))
-        batches.append(b.drop("__t"))
-    nulls = stamped.where(F.col("__t").isNull()).drop("__t")
-    batches[-1] = batches[-1].unionByName(nulls)
-    current = term_gpa_upsert(batches[0])
-    for b in batches[1:]:
-        current = merge_grade_batch(current, b)
+    grades = SourceTables(spark, data_dir("sf0.001")).term_gpa
+    undated = grades.limit(50).withColumn("activity_date", F.lit(None).cast("timestamp_ntz")).withColumn("person_uid", -F.col("person_uid"))
+    grades = grades.unionByName(undated)
     want = term_gpa_upsert(grades)
-    assert current.exceptAll(want).count() == 0 and want.exceptAll(current).count() == 0
-    again = merge_grade_batch(current, batches[-1])
-    assert again.exceptAll(current).count() == 0 and current.exceptAll(again).count() == 0
+    got = merge_loads(spark, grades, out_dir, loads)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # Older rows and loads that were merged before change nothing.
+    again = merge_loads(spark, grades.where("activity_date < date'2020-01-01'"), out_dir, loads)
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
+
+
+def test_merging_nothing_gives_no_grades(spark, out_dir):
+    from featurelab.plans.grades import merge_loads
+    from featurelab.sources.tables import ddl_schema
+
+    assert merge_loads(spark, spark.createDataFrame([], ddl_schema("term_gpa")), out_dir).count() == 0
