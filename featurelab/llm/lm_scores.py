@@ -5,8 +5,9 @@ classes by frequency.  One attention layer predicts the next id's class from the
 classes before it; an id's share of its class comes from its count.  On top of
 that stand the pairs and triples of ids that the training texts repeat: each
 takes its discounted share of what follows its beginning, and the attention
-model shares out the rest.  A word's probability is that of its ids, mixed with
-its frequency.
+model shares out the rest.  An id that can end a word does so with a chance
+counted for that id.  A word's probability is that of its ids and its end,
+mixed with its frequency.  The end of a text is an id of its own.
 
 Training averages the steps that each partition takes on its own windows, so it
 uses every window of the training texts once, wherever it lies.  A text is scored in overlapping
@@ -203,6 +204,20 @@ def word_keys(hashes: np.ndarray) -> np.ndarray:
     return hashes | np.iinfo(np.int64).min
 
 
+def end_keys(ids: np.ndarray) -> np.ndarray:
+    """Keys of ids as the last ones of words, between those of single ids and of pairs."""
+    return 2 << ID_BITS | ids
+
+
+def end_logs(ended: np.ndarray, counts: np.ndarray, can_end: np.ndarray) -> np.ndarray:
+    """The logarithms of each id's chances that its word goes on and that it ends, from how often it ended one.
+
+    Ids that are not made to end a word hardly ever do.
+    """
+    chance = np.where(can_end, (ended + 0.5) / (counts + 1.0), 1e-12)
+    return np.log([1 - chance, chance])
+
+
 class Counts(NamedTuple):
     """How often each of the sorted keys occurs and how many different ids follow it, with a zero at the end for all other keys."""
 
@@ -227,6 +242,7 @@ class Model(NamedTuple):
     classes: Classes
     follow: np.ndarray
     flat: np.ndarray
+    ending: np.ndarray
 
 
 def id_logs(model: Model, counts: Counts, ids: np.ndarray, ends: np.ndarray, end_id: int) -> np.ndarray:
@@ -297,16 +313,18 @@ def _train(texts: DataFrame, definition: Broadcast, end_id: int, classes: Classe
     return flat
 
 
-def score_texts(docs: DataFrame, training: Column, definition_text: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, definition_text: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` for each text.
 
     The model learns from the rows where ``training`` holds.  ``score`` is the
     decimal logarithm of a text's probability.  ``base_score`` is that of its
     words and one end, each alone, by add-one counts; ``n_known`` of these
     ``n_tokens`` occur in the training texts, which have ``train_tokens``.  A
-    null text is an empty one.
+    null text is an empty one.  Ids must be whole numbers and not null.
     """
     definition = docs.sparkSession.sparkContext.broadcast(definition_text)
+    vocabulary = WordTokens(definition_text)
+    end_id = vocabulary.tokenizer.get_vocab_size()
     texts = docs.select(F.col(doc_id).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -314,10 +332,11 @@ def score_texts(docs: DataFrame, training: Column, definition_text: str, end_id:
         tokens, part = word_tokens(definition.value), TaskContext.get().partitionId() << 32
         names = ["part", "at", "n", "text"]
         for part, batch in enumerate(slices(batches, "text", PART_BYTES), part):
-            ids, ends, _, starts, hashes = encode_texts(tokens, batch.column("text"), end_id)
+            ids, ends, word_ends, starts, hashes = encode_texts(tokens, batch.column("text"), end_id)
             learned = batch.column("training").to_numpy(zero_copy_only=False)
             by_id = np.repeat(learned, np.diff(ends))
-            for keys, own in ((word_keys(hashes), np.repeat(learned, np.diff(starts))), *((keys, by_id) for keys in run_keys(ids, end_id))):
+            by_word = np.repeat(learned, np.diff(starts))
+            for keys, own in ((word_keys(hashes), by_word), (end_keys(ids[word_ends]), by_word), *((keys, by_id) for keys in run_keys(ids, end_id))):
                 keys, at = np.unique(keys, return_inverse=True)
                 n = np.bincount(at, weights=own, minlength=keys.size).astype(np.int64)
                 keys, n = keys[keys != 0], n[keys != 0]
@@ -330,9 +349,9 @@ def score_texts(docs: DataFrame, training: Column, definition_text: str, end_id:
     found = stored(texts.mapInArrow(count, "part long, at long, n long, text string"), "parts")
     needed = found.where("text is null")
     counts = stored(needed.where("n > 0").groupBy("at").agg(F.sum("n").alias("n")), "counts")
-    by_id = np.zeros(max(end_id + 1, WordTokens(definition_text).tokenizer.get_vocab_size()), np.int64)
-    for row in counts.where(F.col("at").between(1 << ID_BITS, (2 << ID_BITS) - 1)).collect():
-        by_id[row["at"] - (1 << ID_BITS)] = row["n"]
+    by_id, ended = np.zeros((2, end_id + 1), np.int64)
+    for row in counts.where(F.col("at").between(1 << ID_BITS, (3 << ID_BITS) - 1)).collect():
+        (by_id if row["at"] < 2 << ID_BITS else ended)[row["at"] & (1 << ID_BITS) - 1] = row["n"]
     ends = int(by_id[end_id])
     total = counts.where("at < 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     n, v = total.n + ends, total.v + (ends > 0)
@@ -340,7 +359,7 @@ def score_texts(docs: DataFrame, training: Column, definition_text: str, end_id:
     classes = make_classes(by_id)
     follow = _follow(counts.where(F.col("at").between(1 << 2 * ID_BITS, (2 << 2 * ID_BITS) - 1)), classes)
     flat = _train(texts.where("training").select("text"), definition, end_id, classes, follow)
-    shared = docs.sparkSession.sparkContext.broadcast(Model(classes, follow, flat))
+    shared = docs.sparkSession.sparkContext.broadcast(Model(classes, follow, flat, end_logs(ended, by_id, vocabulary.ends[: end_id + 1])))
 
     def score(own: pa.Table, counted: pa.Table) -> pa.Table:
         tokens, model, scored = word_tokens(definition.value), shared.value, []
@@ -349,7 +368,11 @@ def score_texts(docs: DataFrame, training: Column, definition_text: str, end_id:
             ids, text_ends, word_ends, starts, hashes = encode_texts(tokens, batch.column("text"), end_id)
             # Words and ends in the order of the texts, each with the ids up to its own end.
             known, stops = np.insert(counts.n[counts.find(word_keys(hashes))], starts[1:], ends), np.insert(word_ends, starts[1:], text_ends[1:])
-            spelled = np.diff(np.concatenate([[0.0], np.cumsum(id_logs(model, counts, ids, text_ends, end_id))])[np.append(0, stops)])
+            logs = id_logs(model, counts, ids, text_ends, end_id)
+            last = np.zeros(ids.size, np.int64)
+            last[word_ends] = 1
+            logs += np.where(ids == end_id, 0.0, model.ending[last, ids])[1:]
+            spelled = np.diff(np.concatenate([[0.0], np.cumsum(logs)])[np.append(0, stops)])
             with np.errstate(divide="ignore"):
                 mixed = np.logaddexp(np.log(known * ((1 - SPELLED) / max(1, n))), np.log(SPELLED) + spelled) / np.log(10)
             words = np.diff(starts) + 1

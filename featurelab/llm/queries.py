@@ -50,7 +50,7 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
 def run_lm_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's probability, by a model that learned from six of seven folds."""
     docs = table(spark, root, "documents")
-    scores = score_texts(docs, ~held_out(7, 2), tokenizer_definition(WORD_TOKENIZER), END_ID)
+    scores = score_texts(docs, ~held_out(7, 2), tokenizer_definition(WORD_TOKENIZER))
     return scores.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -19,7 +19,7 @@ from featurelab.llm.decontamination import find_contamination
 from featurelab.llm.fingerprints import signatures
 from featurelab.llm.language_id import identify_language, learn_profiles
 from featurelab.llm.line_dedup import dedup_lines
-from featurelab.llm.lm_scores import HALF, START, first_parameters, follow_logs, forward, gradient, id_logs, ID_BITS, make_classes, make_counts, Model, run_keys, score_texts, SPELLED, unpack
+from featurelab.llm.lm_scores import HALF, START, end_logs, first_parameters, follow_logs, forward, gradient, id_logs, ID_BITS, make_classes, make_counts, Model, run_keys, score_texts, SPELLED, unpack
 from featurelab.llm.ngram_join import near_duplicates
 from featurelab.llm.packing import WordTokens, pack, token_pieces
 from featurelab.llm.quality import score_quality, train_quality
@@ -180,8 +180,8 @@ def test_language_model_gradient_and_base_scores(spark):
         step = np.zeros_like(flat)
         step[i] = 1e-4
         assert grad[i] == pytest.approx((loss(flat + step) - loss(flat - step)) / 2e-4, abs=1e-6)
-    rows = [*enumerate(ODD), *((k + 10, " ".join(words(k, 90))) for k in range(30))]
-    scored = score_texts(spark.createDataFrame(rows, DOCS), F.col("doc_id") % 5 != 1, tokenizer_definition("word_bpe_49k.json"), 2).collect()
+    rows = [*enumerate(ODD), *((k + 10, " # ".join([" ".join(words(k, 90)), "#", "c#"])) for k in range(30))]
+    scored = score_texts(spark.createDataFrame(rows, DOCS), F.col("doc_id") % 5 != 1, tokenizer_definition("word_bpe_49k.json")).collect()
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", t or ""), None] for i, t in rows}
     counts = Counter(w for i, own in tokens.items() if i % 5 != 1 for w in own)
     n = sum(counts.values())
@@ -199,14 +199,14 @@ def test_language_model_learns_what_follows_what(spark):
         return " ".join(w for _, j in zip(range(20), random.Random(k).choices(range(40), k=20)) for w in phrases[j])
 
     docs = spark.createDataFrame([(k, text(k)) for k in range(60)], DOCS)
-    held = score_texts(docs, F.col("doc_id") % 5 != 1, tokenizer_definition("word_bpe_49k.json"), 2).where("doc_id % 5 = 1")
+    held = score_texts(docs, F.col("doc_id") % 5 != 1, tokenizer_definition("word_bpe_49k.json")).where("doc_id % 5 = 1")
     assert held.where("score > 0.8 * base_score").count() == held.count() == 12
 
 
 def test_language_model_learns_from_texts_of_one_window(spark, monkeypatch):
     train, learned = lm_scores._train, []
     monkeypatch.setattr(lm_scores, "_train", lambda *given: learned.append(train(*given)) or learned[0])
-    score_texts(spark.createDataFrame([(1, "one short text")], DOCS), F.lit(True), tokenizer_definition("word_bpe_49k.json"), 2)
+    score_texts(spark.createDataFrame([(1, "one short text")], DOCS), F.lit(True), tokenizer_definition("word_bpe_49k.json"))
     assert np.abs(learned[0] - first_parameters()).max() > 0
 
 
@@ -215,14 +215,14 @@ def test_language_model_weighs_in_every_known_word(spark):
     rare = [f"{a}{b}" for a, b in zip(words(1, 200), words(2, 200)) if a != b]
     rare = [f"{w}{k}" for k, w in enumerate(rare)]
     rows = [(k, " ".join(rare[k::10])) for k in range(10)] + [(k + 10, " ".join(rare[k * 10 : k * 10 + 10])) for k in range(10)]
-    for r in score_texts(spark.createDataFrame(rows, DOCS), F.col("doc_id") < 10, tokenizer_definition("word_bpe_49k.json"), 2).where("doc_id >= 10").collect():
+    for r in score_texts(spark.createDataFrame(rows, DOCS), F.col("doc_id") < 10, tokenizer_definition("word_bpe_49k.json")).where("doc_id >= 10").collect():
         assert r.n_known == r.n_tokens == 11
         assert r.score >= 11 * math.log10((1 - SPELLED) / r.train_tokens)
 
 
 def test_language_model_uses_every_counted_run(spark, monkeypatch):
     docs = spark.createDataFrame([(k, " ".join(words(k % 7, 60))) for k in range(21)], DOCS)
-    score = lambda: {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 14, tokenizer_definition("word_bpe_49k.json"), 2).collect()}
+    score = lambda: {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 14, tokenizer_definition("word_bpe_49k.json")).collect()}
     whole = score()
     # Neither the size of the parts nor a limit on what is held in memory may change a score.
     for name in ("PART_BYTES", "HELD_RUNS"):
@@ -237,7 +237,16 @@ def test_language_model_shares_sum_to_one():
     keys, n = keys[keys != 0], n[keys != 0]
     counts = make_counts(keys, n, np.array([(keys >> ID_BITS == k).sum() for k in keys]))
     classes = make_classes(np.bincount(ids[1:], minlength=12))
-    model = Model(classes, follow_logs(classes, classes.of[ids[:-1]], classes.of[ids[1:]], 1), first_parameters())
+    model = Model(classes, follow_logs(classes, classes.of[ids[:-1]], classes.of[ids[1:]], 1), first_parameters(), np.zeros((2, 12)))
     total = sum(np.exp(id_logs(model, counts, np.array([end, *ids[1:80], z, end]), np.array([0, 81]), end)[79]) for z in range(12) if z != end)
     last = np.exp(id_logs(model, counts, np.array([end, *ids[1:80], end]), np.array([0, 80]), end)[79])
     assert total + last == pytest.approx(1, abs=0.02)
+
+
+def test_language_model_gives_the_end_of_a_word_a_chance(spark):
+    ended, counts = np.array([0, 5, 9]), np.array([0, 9, 9])
+    assert np.exp(end_logs(ended, counts, np.array([True, True, False]))).sum(axis=0) == pytest.approx(1)
+    # The same ids, with and without a space between them; the training texts never have one.
+    docs = spark.createDataFrame([(k, ", ".join(words(k, 40))) for k in range(20)] + [(50, "bakl, dodr"), (51, "bakl , dodr")], DOCS)
+    scores = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 50, tokenizer_definition("word_bpe_49k.json")).where("doc_id >= 50").collect()}
+    assert scores[50] > scores[51] + 1
