@@ -7,7 +7,9 @@ identical prefixes and sizes form one group, pairs of groups are filtered by
 their sizes, and the members of the pairs that remain are compared exactly.
 
 To keep the order's counts small, only documents with an equal part take part:
-sets dealt to more parts than they can differ in are equal in one of them.
+sets dealt to more parts than they can differ in are equal in one of them.  The
+parts' digests are counted once; those that repeat are then looked for in the
+texts through a filter, so that few have to be moved again.
 
 Components need no link between documents that others connect.  So every group
 is first compared with one central group that it shares a prefix element with,
@@ -20,9 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featurelab.llm.bit_filter import bit_filter, may_hold
 from featurelab.llm.components import connected_components
 from featurelab.llm.storage import stored
 from featurelab.llm.words import mix, shingles, slices, word_hashes
@@ -82,8 +86,8 @@ def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values.view(np.int64)))
 
 
-def _summaries(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """For each document its set's size, a 128-bit digest of the set, and digests of its parts."""
+def _summaries(texts: DataFrame, width: int) -> DataFrame:
+    """For each document its set's size and a 128-bit digest of the set."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -91,16 +95,37 @@ def _summaries(texts: DataFrame, width: int, percent: int) -> DataFrame:
             size = np.diff(starts)
             digests = [np.add.reduceat(np.append(mix(values ^ np.uint64(salt)), np.uint64(0)), starts[:-1]) for salt in (1, 2)]
             columns = [pa.array(np.where(size > 0, d, 0).view(np.int64)) for d in digests]
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(size), *columns, _lists(*_part_digests(values, starts, percent))], ["doc", "size", "key1", "key2", "parts"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(size), *columns], ["doc", "size", "key1", "key2"])
 
-    return texts.mapInArrow(summarise, "doc long, size long, key1 long, key2 long, parts array<long>")
+    return texts.mapInArrow(summarise, "doc long, size long, key1 long, key2 long")
 
 
-def _elements(texts: DataFrame, width: int) -> DataFrame:
-    """For each document its whole set."""
+def _chosen(batches: Iterator[pa.RecordBatch], docs: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Slices of the documents that the filter lets pass."""
+    for batch in slices(batches, "text"):
+        yield batch.filter(pa.array(may_hold(docs.value, batch.column("doc").to_numpy())))
+
+
+def _parts(texts: DataFrame, width: int, percent: int, docs: Broadcast, repeated: Broadcast | None = None) -> DataFrame:
+    """The digests of the parts of the documents that ``docs`` lets pass; with ``repeated``, only those that it lets pass."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _chosen(batches, docs):
+            digests, starts = _part_digests(*_sets(batch, width), percent)
+            owner = np.repeat(batch.column("doc").to_numpy(), np.diff(starts))
+            if repeated is not None:
+                kept = may_hold(repeated.value, digests)
+                digests, owner = digests[kept], owner[kept]
+            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(digests.view(np.int64))], ["doc", "part"])
+
+    return texts.mapInArrow(deal, "doc long, part long")
+
+
+def _elements(texts: DataFrame, width: int, docs: Broadcast) -> DataFrame:
+    """The whole set of each document that ``docs`` lets pass."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in _chosen(batches, docs):
             yield pa.RecordBatch.from_arrays([batch.column("doc"), _lists(*_sets(batch, width))], ["doc", "elements"])
 
     return texts.mapInArrow(collect, "doc long, elements array<long>")
@@ -125,18 +150,21 @@ def _near_copies(texts: DataFrame, summaries: DataFrame, width: int, percent: in
     """Of each set one document, if it can be similar to another set: its size, the elements that other
     documents have, the rarest first, and the group of those with an equal prefix and size."""
     first = summaries.where("size > 0").groupBy("key1", "key2", "size").agg(F.min("doc").alias("doc")).select("doc")
-    parts = summaries.join(first, "doc", "left_semi").select("doc", F.explode("parts").alias("part"))
-    repeated = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part")
+    first = stored(first, "first")
+    firsts = bit_filter(first, "doc")
+    repeated = _parts(texts, width, percent, firsts).groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part")
+    repeated = stored(repeated, "repeated")
+    parts = _parts(texts, width, percent, firsts, bit_filter(repeated, "part"))
     possible = stored(parts.join(repeated, "part", "left_semi").select("doc").distinct(), "possible")
 
-    sets = stored(_elements(texts.join(possible.hint("merge"), "doc", "left_semi"), width), "elements")
+    sets = stored(_elements(texts, width, bit_filter(possible, "doc")), "elements")
     elements = sets.select("doc", F.explode("elements").alias("element"))
     counts = elements.groupBy("element").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     common = elements.join(counts, "element").groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("n", "element"))).alias("common"))
     own = common.join(sets.select("doc", F.size("elements").cast("long").alias("size")), "doc").select("doc", "size", F.size("common").alias("common"), F.col("common.element").alias("elements"))
     # Elements that no other document has come first in the order, so the prefix holds only what room they leave.
     room = F.floor(F.col("size") * (100 - percent) / 100) + 1 - (F.col("size") - F.col("common"))
-    own = own.where(room > 0).withColumn("prefix", F.slice("elements", 1, room.cast("int")))
+    own = own.where(room > 0).join(first, "doc", "left_semi").withColumn("prefix", F.slice("elements", 1, room.cast("int")))
     group = F.struct(F.xxhash64("prefix", "size", "common"), F.xxhash64(F.lit(1), "size", "prefix"))
     return stored(own.withColumn("group", group), "near-copies")
 
@@ -190,7 +218,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     link with nothing.  Ids must be whole numbers, unique and not null.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
-    summaries = stored(_summaries(texts, width, percent), "summaries")
+    summaries = stored(_summaries(texts, width), "summaries")
     members = _near_copies(texts, summaries, width, percent)
     central = _central_links(members, percent)
     components = connected_components(central.unionByName(_other_links(members, central, percent)))
@@ -198,6 +226,6 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     keys = ["key1", "key2", "size"]
     classes = summaries.where("size > 0").groupBy(*keys).agg(F.min("doc").alias("id"))
     classes = classes.join(components, "id", "left").select(*keys, F.coalesce("component", "id").alias("component"))
-    return summaries.drop("parts").join(classes, keys, "left").select(
+    return summaries.join(classes, keys, "left").select(
         F.col("doc").alias(doc_id), F.col("size").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")
     )
