@@ -11,9 +11,10 @@ sets dealt to more parts than they can differ in are equal in one of them.  The
 parts' digests are counted once; those that repeat are then looked for in the
 texts through a filter, so that few have to be moved again.
 
-Components need no link between documents that others connect.  So every group
-is first compared with one central group that it shares a prefix element with,
-and afterwards only pairs that this has not connected.
+Components need no link between documents that others connect.  So every
+document is first compared with the first one of its group and with that of one
+central group that shares a prefix element, and afterwards only pairs that this
+has not connected.
 """
 
 from __future__ import annotations
@@ -170,21 +171,21 @@ def _near_copies(texts: DataFrame, summaries: DataFrame, width: int, percent: in
 
 
 def _central_links(members: DataFrame, percent: int) -> DataFrame:
-    """Verified links of each document with the central one of its group's prefix."""
+    """Verified links of each document with the central one of its group's prefix, and with the first of its group."""
     groups = members.groupBy("group").agg(*[F.min_by(c, "doc").alias(c) for c in ("size", "common", "prefix")], F.min("doc").alias("doc"))
     postings = groups.select("group", F.struct("size", "common", "doc").alias("a"), F.explode("prefix").alias("element"))
     unique = F.col("a.size") - F.col("a.common")
     centres = postings.groupBy("element").agg(F.min_by("a", F.struct(unique, "a.doc")).alias("b"))
     met = postings.join(centres, "element").where(_may_link(percent)).groupBy("group", F.col("b.doc").alias("b")).agg(F.count(F.lit(1)).alias("n"))
     chosen = met.groupBy("group").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
-    pairs = members.select("group", F.col("doc").alias("a")).join(chosen, "group").where("a != b").select("a", "b")
+    centres = chosen.unionByName(groups.select("group", F.col("doc").alias("b"))).distinct()
+    pairs = members.select("group", F.col("doc").alias("a")).join(centres, "group").where("a != b").select("a", "b")
     return stored(_verified(pairs, members, percent), "central-links")
 
 
 def _other_links(members: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Verified links between documents that ``links``, one for each ``a`` at most, does not connect in two steps."""
-    further = links.select(F.col("a").alias("b"), F.col("b").alias("c"))
-    labels = links.join(further, "b", "left").select(F.col("a").alias("doc"), F.coalesce("c", "b").alias("label"))
+    """Verified links between documents that ``links`` does not connect."""
+    labels = connected_components(links).select(F.col("id").alias("doc"), F.col("component").alias("label"))
     labelled = members.join(labels, "doc", "left").withColumn("label", F.coalesce("label", "doc"))
     labelled = stored(labelled.select("doc", "group", "size", "common", "prefix", "label"), "labels")
 
@@ -198,8 +199,11 @@ def _other_links(members: DataFrame, links: DataFrame, percent: int) -> DataFram
     apart = postings.join(open_elements, "element").where("a.label is null or not a.label <=> main").select("element", "a")
     meeting = apart.join(postings.select("element", F.col("a").alias("b")), "element")
     meeting = meeting.where(_may_link(percent) & (F.col("a.label").isNull() | ~F.col("a.label").eqNullSafe(F.col("b.label"))))
-    # Of the elements that two prefixes share, only the first makes a pair.
-    meeting = meeting.where(F.get(F.array_intersect("a.prefix", "b.prefix"), F.lit(0)) == F.col("element"))
+    # Of the elements that two prefixes share, only the first makes a pair.  Beyond the prefix that ends first
+    # in the order, two sets can share only what is left of that set.
+    both = F.array_intersect("a.prefix", "b.prefix")
+    most = F.size(both) + F.greatest(*[F.col(f"{x}.common") - F.size(f"{x}.prefix") for x in "ab"])
+    meeting = meeting.where((F.get(both, F.lit(0)) == F.col("element")) & (most * (100 + percent) >= percent * (F.col("a.size") + F.col("b.size"))))
     first = F.col("a.group") <= F.col("b.group")
     pairs = meeting.select(F.when(first, F.col("a.group")).otherwise(F.col("b.group")).alias("g"), F.when(first, F.col("b.group")).otherwise(F.col("a.group")).alias("h")).distinct()
 
