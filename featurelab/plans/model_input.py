@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from featurelab.operators.assembly import DerivedKey, FeatureTable, assemble_features, auto_key_join
 from featurelab.operators.cohorts import cohort_filter
 from featurelab.operators.freshness import refresh_plan
+from featurelab.plans.applications import hs_admit_rate, zip_income
 from featurelab.plans.core_gpa import core_gpa_feature
 from featurelab.plans.demographics import demographic_features
 from featurelab.plans.labels import outcome_labels
 from featurelab.plans.rules import INSTITUTIONAL_TERM_END
-from featurelab.plans.school_history import SchoolHistory
+from featurelab.plans.school_history import PERIOD, SchoolHistory
 from featurelab.sources.sinks import (
     drop_entries,
     output_root,
@@ -73,13 +74,6 @@ def _school_history(t: SourceTables) -> DataFrame:
     return SchoolHistory(t).features()
 
 
-def _external(name: str) -> Callable[[SourceTables], DataFrame]:
-    def build(_: SourceTables) -> DataFrame:
-        raise ValueError(f"table {name} is built outside this library; pass it in ``external``")
-
-    return build
-
-
 SOURCE_GROUPS: dict[str, tuple[GroupTable, ...]] = {
     "XYZ": (
         GroupTable("outcome_labels", lambda t: outcome_labels(t.student_profile, t.term_gpa)),
@@ -96,15 +90,16 @@ SOURCE_GROUPS: dict[str, tuple[GroupTable, ...]] = {
             override=DerivedKey(),
         ),
     ),
-    # Tables maintained by other teams: census income by high-school zip code
-    # and high-school acceptance rates, each keyed by person.
+    # What is known of an applicant's high school, as of the term applied for.
     "ZYX": (
-        GroupTable("zip_income", _external("zip_income")),
-        GroupTable("hs_admit_rate", _external("hs_admit_rate")),
+        GroupTable("zip_income", lambda t: zip_income(t).withColumnRenamed(PERIOD, "academic_period")),
+        GroupTable("hs_admit_rate", lambda t: hs_admit_rate(t).withColumnRenamed(PERIOD, "academic_period")),
     ),
 }
 
 BASE_TABLE = "outcome_labels"
+#: The label table's name for the period that some feature tables are keyed by.
+KEY_ALIAS = {"academic_period": PERIOD}
 
 
 def validate_groups(groups: Sequence[str], known: Mapping[str, object] = SOURCE_GROUPS) -> list[str]:
@@ -127,10 +122,12 @@ def assemble_model_input(
     groups: Sequence[str],
     catalog: Mapping[str, tuple[GroupTable, ...]] = SOURCE_GROUPS,
 ) -> DataFrame:
-    """Join the built tables of the groups onto the label base, in group order."""
+    """Join the built tables of the groups onto the label base, in group order; its columns come first."""
     specs = [t for g in groups for t in catalog[g]]
     tables = [FeatureTable(s.name, built[s.name], s.override) for s in specs]
-    return assemble_features(built[BASE_TABLE], tables, base_name=BASE_TABLE)
+    joined = assemble_features(built[BASE_TABLE], tables, key_alias=KEY_ALIAS, base_name=BASE_TABLE)
+    own = built[BASE_TABLE].columns
+    return joined.select(*own, *[c for c in joined.columns if c not in own])
 
 
 def aid_year_join(labels: DataFrame, aid: DataFrame) -> DataFrame:
@@ -255,7 +252,7 @@ def build_model_input(
 ) -> BuildResult:
     """Check freshness, build the group tables, assemble and write the snapshot.
 
-    ``external`` supplies tables built outside this library (group ``ZYX``).
+    ``external`` supplies tables built elsewhere, in place of the library's own.
 
     Steps: validate names and groups; compute the refresh plan (bounded by the
     tracked list); build and write every group table in buckets of person,
@@ -306,7 +303,7 @@ def build_model_input(
     return BuildResult(spark.read.parquet(path), path, plan, checks)
 
 
-_PERSON_KEYED = ("demographic_features", "school_history_features", "core_gpa_feature")
+_PERSON_KEYED = ("demographic_features", "school_history_features", "core_gpa_feature", "zip_income", "hs_admit_rate")
 
 
 # ---------------------------------------------------------------- runners
@@ -320,6 +317,11 @@ def run_model_input_with_aid(spark: SparkSession, root: str) -> DataFrame:
     return build_model_input(spark, root, output_root(spark), groups=("XYZ", "AID")).snapshot
 
 
+def run_model_input_external_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The model input with the income around each person's high school and its admission rate."""
+    return build_model_input(spark, root, output_root(spark), groups=("XYZ", "ZYX")).snapshot
+
+
 def run_aid_year_join(spark: SparkSession, root: str) -> DataFrame:
     t = SourceTables(spark, root)
     return aid_year_join(outcome_labels(t.student_profile, t.term_gpa), t.fin_aid_year)
@@ -335,7 +337,7 @@ def _xyz_tables(t: SourceTables) -> dict[str, DataFrame]:
 
 def run_feature_key_check(spark: SparkSession, root: str) -> DataFrame:
     built = _xyz_tables(SourceTables(spark, root))
-    return feature_key_check({n: built[n] for n in _PERSON_KEYED})
+    return feature_key_check({n: df for n, df in built.items() if n in _PERSON_KEYED})
 
 
 def _xyz_input(spark: SparkSession, root: str) -> DataFrame:

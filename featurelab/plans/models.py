@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from featurelab.plans.model_input import SOURCE_GROUPS, assemble_model_input
 from featurelab.plans.rules import DEMOGRAPHIC_INDICATORS
-from featurelab.sources.sinks import output_root, replace_table
+from featurelab.sources.sinks import new_version, output_root, replace_table
 from featurelab.sources.tables import SourceTables
 
 SPLIT_PERIOD = "202210"
@@ -83,10 +83,10 @@ def split_by_period(df: DataFrame, target: str, split: str = SPLIT_PERIOD):
     return train, score
 
 
-def train_probation_model(train: DataFrame) -> PipelineModel:
+def train_probation_model(train: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> PipelineModel:
     lr = LogisticRegression(featuresCol="__features", labelCol="__label", regParam=0.01)
     data = feature_frame(train).withColumn("__label", F.col("probation_ind").cast("double"))
-    return _pipeline(MODEL_FEATURES, lr).fit(data)
+    return _pipeline(features, lr).fit(data)
 
 
 def score_probation(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def run_probation_risk_model(spark: SparkSession, root: str) -> DataFrame:
     train, score = split_by_period(load_model_input(spark, root), "probation_ind")
     model = train_probation_model(train)
     out = output_root(spark)
-    model.write().overwrite().save(f"{out}/models/probation_risk_model")
+    model.save(new_version(out, "models", "probation_risk_model"))
     path = replace_table(score_probation(model, score), out, "scores", "probation_risk")
     return spark.read.parquet(path)
 
@@ -131,6 +131,6 @@ def run_first_term_gpa_model(spark: SparkSession, root: str) -> DataFrame:
     train, score = split_by_period(load_model_input(spark, root), "first_term_term_gpa")
     model = train_gpa_model(train)
     out = output_root(spark)
-    model.write().overwrite().save(f"{out}/models/first_term_gpa_model")
+    model.save(new_version(out, "models", "first_term_gpa_model"))
     path = replace_table(predict_gpa(model, score), out, "scores", "first_term_gpa")
     return spark.read.parquet(path)

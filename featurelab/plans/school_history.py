@@ -282,9 +282,16 @@ def level_asof(
         points, means, [LEVEL, GROUP], "academic_period", PERIOD,
         ["number_of_students", "mean_gpa"], matched_time="__matched",
     ).where(F.col("__matched").isNotNull())
-    # ``looked`` has one row per (level, group, period) point; adaptive
-    # execution broadcasts it when small and otherwise splits the hot
-    # (nation, period) keys of ``mapped`` in a skew join.
+    return newest_of_groups(mapped, looked)
+
+
+def newest_of_groups(mapped: DataFrame, looked: DataFrame) -> DataFrame:
+    """For each pair and level, the newest of its groups' prior means; see ``level_asof`` for ties and columns.
+
+    ``looked`` has one row per (level, group, period) point, with the period of
+    its prior mean in ``__matched``; adaptive execution broadcasts it when small
+    and otherwise splits the hot (nation, period) keys of ``mapped`` in a skew join.
+    """
     joined = mapped.join(looked, [LEVEL, GROUP, "academic_period"], "inner")
     best = latest_per_key(
         joined,
@@ -330,7 +337,11 @@ def baseline_values(
     institution: DataFrame,
 ) -> DataFrame:
     """School, cluster and nation values for each (institution, academic_period) pair."""
-    found = level_asof(pairs, history, clusters, institution)
+    return level_columns(pairs, level_asof(pairs, history, clusters, institution))
+
+
+def level_columns(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The values that ``found`` has per level, one column each, for every pair; NULL where it has none."""
     is_level = {lv: F.col(LEVEL) == F.lit(lv) for lv in LEVELS}
     wide = found.groupBy("institution", "academic_period").agg(
         F.max(F.when(is_level["school"], F.col("mean_gpa"))).alias("hs_inst_gpa"),

@@ -11,12 +11,12 @@ import duckdb
 
 from featurelab.sources.tables import SOURCE_TABLES
 
-EXTRA_TABLES = ("nation", "region", "customer", "supplier", "part", "orders", "lineitem")
+EXTRA_TABLES = ("application", "school_zip", "zip_census")
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in SOURCE_TABLES:
+    for name in (*SOURCE_TABLES, *EXTRA_TABLES):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 

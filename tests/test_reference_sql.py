@@ -4,7 +4,7 @@ import pytest
 
 from compare import diff, duck_connection
 from conftest import data_dir
-from featurelab.plans import applicants, audits, core_gpa, course_input, demographics, grades, labels, leakage, model_input, school_history, subjects
+from featurelab.plans import applicants, applications, audits, core_gpa, course_input, demographics, grades, labels, leakage, model_input, point_in_time, school_history, subjects
 from featurelab.plans.reference_sql import load_reference_sql
 
 QUERIES = {
@@ -47,6 +47,9 @@ QUERIES = {
     "applicant_model_input": applicants.run_applicant_model_input,
     "subject_gpa_features": subjects.run_subject_gpa_features,
     "feature_leakage_audit": leakage.run_feature_leakage_audit,
+    "point_in_time_model_input": point_in_time.run_point_in_time_model_input,
+    "hs_admit_rate": applications.run_hs_admit_rate,
+    "zip_income": applications.run_zip_income,
     "aid_year_join": model_input.run_aid_year_join,
     "auto_key_join": model_input.run_auto_key_join,
     "feature_key_check": model_input.run_feature_key_check,
