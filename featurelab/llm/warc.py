@@ -1,17 +1,17 @@
 """WARC archives in seekable Zstandard bundles.
 
-Every record is a frame of its own, so it can be read without the ones before
-it.  A bundle ends with a skippable frame that holds each frame's compressed
-and decompressed size (the public seekable format), and the index maps record
-identifiers to their frames.  Bundles are written to any file system that
-pyarrow can address by URI.
+Records are grouped into frames that are compressed on their own, so one can be
+read without the frames before it.  A bundle ends with a skippable frame that
+holds each frame's compressed and decompressed size (the public seekable format).
+The index maps each record's identifier to its frame and its place there.
+Bundles are written to any file system that pyarrow can address by URI.
 """
 
 from __future__ import annotations
 
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -23,6 +23,8 @@ from featurelab.llm.storage import shared_folder, stored
 #: Payloads of fewer bytes are stored again rather than referred to.
 LEAST_REVISIT_BYTES = 1000
 BUNDLE_BYTES = 64 << 20
+#: Bytes of records that a frame holds before compression; a longer record has a frame of its own.
+FRAME_BYTES = 256 << 10
 
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _ID = "<urn:page:%d>"
@@ -46,6 +48,23 @@ def read_seek_table(file: pa.NativeFile) -> list[tuple[int, int]]:
     return list(struct.iter_unpack("<II", file.read(8 * count)))
 
 
+def read_frame(file: pa.NativeFile, sizes: list[tuple[int, int]], number: int) -> bytes:
+    """The records of one frame of an open bundle, whose seek table is ``sizes``."""
+    import zstandard
+
+    file.seek(sum(packed for packed, _ in sizes[:number]))
+    return zstandard.ZstdDecompressor().decompress(file.read(sizes[number][0]))
+
+
+def _open(uri: str) -> pa.NativeFile:
+    files, path = _file_system(uri)
+    return files.open_input_file(path)
+
+
+def _file_system(uri: str) -> tuple[pafs.FileSystem, str]:
+    return pafs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
+
+
 def _header_value(text: str) -> str:
     """Text that cannot end a header line: control characters are percent-encoded."""
     return "".join(f"%{ord(c):02X}" if ord(c) < 32 or ord(c) == 127 else c for c in text)
@@ -91,40 +110,57 @@ def with_originals(pages: DataFrame, page_id: str = "page_id", html: str = "html
     return keyed.join(original, "digest", "left").select("id", "url", "payload", "digest", refers.alias("refers_to"))
 
 
-def write_archives(pages: DataFrame, page_id: str = "page_id", html: str = "html", bundle_bytes: int = BUNDLE_BYTES) -> DataFrame:
-    """Writes a record for each page and returns the index: ``page_id``, ``bundle``, ``frame_offset`` and ``frame_bytes``.
-
-    ``page_id`` must be unique; a null page is an empty one.  Bundles lie in a
-    new folder under ``spark.checkpoint.dir``.  A task that runs again writes
-    bundles of new names, and the index, stored once, names only those of the
-    tasks that succeeded.
+def frames(rows: Iterable[dict], frame_bytes: int = FRAME_BYTES) -> Iterator[tuple[bytes, list[tuple[int, int, int]]]]:
+    """Records joined into frames, each with the id, offset and length of its records."""
+    data, places = bytearray(), []
+    for row in rows:
+        one = record(row["id"], row["url"], row["payload"], row["digest"], row["refers_to"])
+        if data and len(data) + len(one) > frame_bytes:
+            yield bytes(data), places
+            data, places = bytearray(), []
+        places.append((row["id"], len(data), len(one)))
+        data += one
+    if data:
+        yield bytes(data), places
+
+
+def write_archives(
+    pages: DataFrame, page_id: str = "page_id", html: str = "html", bundle_bytes: int = BUNDLE_BYTES, frame_bytes: int = FRAME_BYTES
+) -> DataFrame:
+    """Writes a record for each page and returns the index: ``page_id``, ``bundle``, ``frame``, ``record_offset`` and ``record_bytes``.
+
+    The offset counts from the start of the decompressed frame.  ``page_id`` must
+    be unique; a null page is an empty one.  Bundles lie in a new folder under
+    ``spark.checkpoint.dir``.  A task that runs again writes bundles of new names,
+    and the index, stored once, names only those of the tasks that succeeded.
     """
-    import zstandard
-
     folder = shared_folder(pages.sparkSession, "warc")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = pafs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+        import zstandard
+
+        files, root = _file_system(folder)
         files.create_dir(root, recursive=True)
         packer = zstandard.ZstdCompressor(level=3)
-        rows = (row for batch in batches for k in range(0, batch.num_rows, 64) for row in batch.slice(k, 64).to_pylist())
-        row = next(rows, None)
-        while row:
-            name, sizes, ids, at = f"{uuid.uuid4().hex}.warc.zst", [], [], 0
+        filled = frames((row for batch in batches for k in range(0, batch.num_rows, 64) for row in batch.slice(k, 64).to_pylist()), frame_bytes)
+        frame = next(filled, None)
+        while frame:
+            name, sizes, index, at = f"{uuid.uuid4().hex}.warc.zst", [], [], 0
             with files.open_output_stream(f"{root}/{name}", compression=None) as out:
-                while row and at < bundle_bytes:
-                    data = record(row["id"], row["url"], row["payload"], row["digest"], row["refers_to"])
-                    frame = packer.compress(data)
-                    out.write(frame)
-                    ids.append((row["id"], at, len(frame)))
-                    sizes.append((len(frame), len(data)))
-                    at += len(frame)
-                    row = next(rows, None)
+                while frame and at < bundle_bytes:
+                    data, places = frame
+                    packed = packer.compress(data)
+                    out.write(packed)
+                    index += [(own, len(sizes), offset, length) for own, offset, length in places]
+                    sizes.append((len(packed), len(data)))
+                    at += len(packed)
+                    frame = next(filled, None)
                 out.write(seek_table(sizes))
-            columns = [pa.array(x, pa.int64()) for x in zip(*ids, strict=True)]
-            yield pa.RecordBatch.from_arrays([columns[0], pa.array([f"{folder}/{name}"] * len(ids)), *columns[1:]], [page_id, "bundle", "frame_offset", "frame_bytes"])
+            columns = [pa.array(x, pa.int64()) for x in zip(*index, strict=True)]
+            yield pa.RecordBatch.from_arrays([columns[0], pa.array([f"{folder}/{name}"] * len(index)), *columns[1:]], names)
 
-    index = with_originals(pages, page_id, html).mapInArrow(write, f"`{page_id}` long, bundle string, frame_offset long, frame_bytes long")
+    names = [page_id, "bundle", "frame", "record_offset", "record_bytes"]
+    index = with_originals(pages, page_id, html).mapInArrow(write, f"`{page_id}` long, bundle string, frame long, record_offset long, record_bytes long")
     return stored(index, "warc-index")
 
 
@@ -134,31 +170,33 @@ def read_records(spark: SparkSession, index: DataFrame, page_id: str = "page_id"
 
     A revisit has no payload of its own (null), but states the full payload's
     size and digest.  A response's size and digest are those of what was read.
+    Frames are found through their bundle's seek table, and only those that hold
+    listed records are read, once for all neighbouring rows of the index.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import hashlib
 
-        import zstandard
-
-        unpacker, name, file = zstandard.ZstdDecompressor(), None, None
+        name, number, file, sizes, data = None, None, None, [], b""
         for batch in batches:
             for k in range(0, batch.num_rows, 64):
                 out = []
                 for row in batch.slice(k, 64).to_pylist():
                     if row["bundle"] != name:
-                        name = row["bundle"]
-                        files, path = pafs.FileSystem.from_uri(name if "://" in name or name.startswith("file:") else f"file://{name}")
-                        file = files.open_input_file(path)
-                    file.seek(row["frame_offset"])
-                    headers, payload = parse_record(unpacker.decompress(file.read(row["frame_bytes"])))
-                    number = lambda key: int(headers[key].rpartition(":")[2].rstrip(">"))
+                        name, number = row["bundle"], None
+                        file = _open(name)
+                        sizes = read_seek_table(file)
+                    if row["frame"] != number:
+                        number = row["frame"]
+                        data = read_frame(file, sizes, number)
+                    headers, payload = parse_record(data[row["record_offset"] : row["record_offset"] + row["record_bytes"]])
+                    page = lambda key: int(headers[key].rpartition(":")[2].rstrip(">"))
                     own = headers["warc-type"] == "response"
                     out.append({
-                        page_id: number("warc-record-id"),
+                        page_id: page("warc-record-id"),
                         "url": headers.get("warc-target-uri"),
                         "record_type": headers["warc-type"],
-                        "refers_to": None if own else number("warc-refers-to"),
+                        "refers_to": None if own else page("warc-refers-to"),
                         "payload": payload if own else None,
                         "payload_bytes": len(payload) if own else int(headers["x-payload-length"]),
                         "payload_digest": hashlib.sha1(payload).hexdigest() if own else headers["warc-payload-digest"].removeprefix("sha1:"),
