@@ -47,6 +47,7 @@ def find_contamination(
     The share is that of the item's distinct shingles.  An item of fewer than
     ``width`` words is found only in documents of the same words.  Texts that
     are null or have no letter or digit hold nothing and are found nowhere.
+    Rows of the same id count as one document, or one item.
     """
     has_words = F.col(text).rlike(r"[\p{L}\p{N}]")
     items = benchmark.where(has_words).select(F.col(item_id).alias("item"), _words(F.col(text)).alias("words"))
@@ -66,7 +67,7 @@ def find_contamination(
 
     chosen = texts.join(candidates.select("doc").distinct(), "doc", "left_semi")
     runs = chosen.select("doc", F.explode(F.array_distinct(_shingles(F.col("words"), width))).alias("shingle"))
-    shared = runs.join(items, "shingle").groupBy("doc", "item").agg(F.count(F.lit(1)).alias("shared"))
+    shared = runs.join(items, "shingle").groupBy("doc", "item").agg(F.count_distinct("shingle").alias("shared"))
     sizes = items.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
     exact = shared.join(candidates, ["doc", "item"], "left_semi").join(sizes, "item")
     share = F.col("shared") / F.col("size")

@@ -27,8 +27,9 @@ def _windows(lines: Column, width: int) -> Column:
 def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = WINDOW) -> DataFrame:
     """All rows of ``docs`` with repeated lines cut from ``text``, and the counts ``n_lines`` and ``removed_lines``.
 
-    Lines end at a line feed and compare without the blanks around them.  The
-    first occurrence of a window stays whole, also where repeats overlap it.
+    Lines end at a line feed and compare without the blanks around them.  A
+    window's first occurrence is no repeat, but loses the lines that it shares
+    with a repeat of another window.
     Texts of fewer than ``width`` lines and null texts stay as they are; a null
     text has no lines.  ``doc_id`` must be unique and not null.  Columns of the
     input named like the two counts are replaced.
@@ -50,12 +51,14 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wid
     covered = repeats.select("doc", F.explode(F.sequence(F.greatest("line", own), F.col("line") + width - 1)).alias("line"))
     cut = covered.groupBy("doc").agg(F.collect_set("line").alias("cut"))
 
-    parts = docs.select(*kept, F.split(text, "\n", -1).alias("_lines"))
-    joined = parts.join(cut.withColumnRenamed("doc", doc_id), doc_id, "left")
-    rest = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("cut"))
-    rest = F.array_join(F.transform(rest, lambda i: F.get("_lines", i)), "\n")
+    # The input's columns stay inside a struct, so that none can clash with those made here.
+    parts = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(doc_id).alias("doc"))
+    lines = F.split(F.col("row")[text], "\n", -1)
+    joined = parts.join(cut, "doc", "left")
+    rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("cut"))
+    rest = F.array_join(F.transform(rest, lambda i: F.get(lines, i)), "\n")
     return joined.select(
-        *[F.when(F.col("cut").isNull(), F.col(c)).otherwise(rest).alias(c) if c == text else F.col(c) for c in kept],
-        F.coalesce(F.size("_lines"), F.lit(0)).alias("n_lines"),
+        *[F.when(F.col("cut").isNull(), F.col("row")[c]).otherwise(rest).alias(c) if c == text else F.col("row")[c].alias(c) for c in kept],
+        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("cut"), F.lit(0)).alias("removed_lines"),
     )

@@ -187,14 +187,17 @@ def pack(pieces: DataFrame, keys: list[str], capacity: int = CAPACITY, length: s
         return pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
 
     parts = 1 + sum(histogram.values()) // RANKED_TOGETHER
-    split = pieces.withColumn("_part", F.pmod(F.xxhash64(*keys), F.lit(parts)))
-    before = split.groupBy(length, "_part").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(length).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = before.select(length, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    ranked = split.withColumn("_row", F.row_number().over(Window.partitionBy(length, "_part").orderBy(*keys)) - 1)
-    ranked = ranked.join(before, [length, "_part"]).withColumn("_rank", F.col("_row") + F.col("_before"))
+    # The input's columns stay inside a struct, so that none can clash with those made here.
+    key = [F.col("row")[k] for k in keys]
+    split = pieces.select(F.struct(*[F.col(f"`{c}`") for c in pieces.columns]).alias("row"), F.col(length).alias("size"))
+    split = split.withColumn("part", F.pmod(F.xxhash64(*key), F.lit(parts)))
+    before = split.groupBy("size", "part").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = before.select("size", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("size", "part").orderBy(*key)) - 1
+    ranked = split.withColumn("within", within).join(before, ["size", "part"]).withColumn("rank", F.col("within") + F.col("before"))
     # At most a few places for each length, whatever the number of pieces.
-    table = spark.createDataFrame(places, f"`{length}` long, _first long, _last long, _sequence long, offset long")
-    return ranked.join(F.broadcast(table), [length]).where("_rank between _first and _last").select(
-        *pieces.columns, (F.col("_sequence") + F.col("_rank") - F.col("_first")).alias("sequence_id"), "offset"
+    table = spark.createDataFrame(places, "size long, first long, last long, sequence long, offset long")
+    return ranked.join(F.broadcast(table), "size").where("rank between first and last").select(
+        "row.*", (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset"
     )

@@ -92,5 +92,5 @@ def filter_urls(pages: DataFrame, rules: Iterable[Rule], url: str = "url", defau
     part = lambda group: F.coalesce(F.regexp_extract(F.col(url), r"(?s)^.*?://([^/?#]*)([^?#]*)", group), F.lit(""))
     host = F.translate(part(1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    split = pages.select(*kept, host.alias("host"), part(2).alias("path"))
-    return split.withColumn("judged", judge("host", "path")).select(*kept, "host", "path", "judged.rule", "judged.verdict")
+    split = pages.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), host.alias("host"), part(2).alias("path"))
+    return split.withColumn("judged", judge("host", "path")).select("row.*", "host", "path", "judged.rule", "judged.verdict")
