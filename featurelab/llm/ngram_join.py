@@ -34,6 +34,8 @@ from featurelab.llm.words import mix, shingles, slices, word_hashes
 
 WIDTH = 3
 PERCENT = 90
+#: 64-bit numbers of a prefix's sketch, a power of 2.  A sketch is as long for any text.
+SKETCH = 4
 
 
 def _size_limits(largest: int, percent: int) -> np.ndarray:
@@ -139,6 +141,18 @@ def _may_link(percent: int, a: str = "a", b: str = "b") -> Column:
     return enough & (100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
 
 
+def _sketch(elements: str) -> list[Column]:
+    """``SKETCH`` columns of 64 bits, each bit telling whether an odd number of the elements fall on it."""
+    lane, bit = f"(x >> 6) & {SKETCH - 1}", "shiftleft(1L, cast(x & 63 as int))"
+    return [F.expr(f"aggregate({elements}, 0L, (bits, x) -> if(({lane}) = {k}, bits ^ {bit}, bits))").alias(f"bits{k}") for k in range(SKETCH)]
+
+
+def _most_shared(a: str, b: str) -> Column:
+    """At least as many elements as two prefixes share: each bit that differs takes an element that only one of them has."""
+    differing = sum((F.bit_count(F.col(f"{a}.bits{k}").bitwiseXOR(F.col(f"{b}.bits{k}"))) for k in range(SKETCH)), F.lit(0))
+    return F.floor((F.col(f"{a}.length") + F.col(f"{b}.length") - differing) / 2)
+
+
 def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of documents whose sets are similar enough."""
     side = lambda name: members.select(F.col("doc").alias(name), F.struct("size", "common", "elements").alias(f"{name}_set"))
@@ -191,7 +205,8 @@ def _other_links(members: DataFrame, links: DataFrame, percent: int) -> DataFram
 
     one = F.when(F.min("label") == F.max("label"), F.min("label"))
     groups = labelled.groupBy("group").agg(F.first("size").alias("size"), F.first("common").alias("common"), F.first("prefix").alias("prefix"), one.alias("label"))
-    postings = groups.select(F.explode("prefix").alias("element"), F.struct("group", "size", "common", "label", "prefix").alias("a"))
+    facts = F.struct("group", "size", "common", "label", F.size("prefix").alias("length"), *_sketch("prefix"))
+    postings = groups.select("prefix", facts.alias("a")).select(F.explode("prefix").alias("element"), "a")
     by_label = postings.groupBy("element", F.col("a.label").alias("label")).agg(F.count(F.lit(1)).alias("n"))
     main = by_label.groupBy("element").agg(F.max_by("label", F.when(F.col("label").isNotNull(), F.struct("n", "label"))).alias("main"), F.count(F.lit(1)).alias("labels"), F.count("label").alias("known"))
     # What is not connected with most of an element's groups meets all of them; the others need not meet.
@@ -199,11 +214,9 @@ def _other_links(members: DataFrame, links: DataFrame, percent: int) -> DataFram
     apart = postings.join(open_elements, "element").where("a.label is null or not a.label <=> main").select("element", "a")
     meeting = apart.join(postings.select("element", F.col("a").alias("b")), "element")
     meeting = meeting.where(_may_link(percent) & (F.col("a.label").isNull() | ~F.col("a.label").eqNullSafe(F.col("b.label"))))
-    # Of the elements that two prefixes share, only the first makes a pair.  Beyond the prefix that ends first
-    # in the order, two sets can share only what is left of that set.
-    both = F.array_intersect("a.prefix", "b.prefix")
-    most = F.size(both) + F.greatest(*[F.col(f"{x}.common") - F.size(f"{x}.prefix") for x in "ab"])
-    meeting = meeting.where((F.get(both, F.lit(0)) == F.col("element")) & (most * (100 + percent) >= percent * (F.col("a.size") + F.col("b.size"))))
+    # Beyond the prefix that ends first in the order, two sets can share only what is left of that set.
+    most = _most_shared("a", "b") + F.greatest(*[F.col(f"{x}.common") - F.col(f"{x}.length") for x in "ab"])
+    meeting = meeting.where(most * (100 + percent) >= percent * (F.col("a.size") + F.col("b.size")))
     first = F.col("a.group") <= F.col("b.group")
     pairs = meeting.select(F.when(first, F.col("a.group")).otherwise(F.col("b.group")).alias("g"), F.when(first, F.col("b.group")).otherwise(F.col("a.group")).alias("h")).distinct()
 
