@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Makes Spark delete a finished job's shuffle files at once, not when the JVM next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder's URI under ``spark.checkpoint.dir``.
@@ -27,9 +30,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read back.
 
     Later steps read the files, so a lost executor never repeats the work
-    that made them.
+    that made them.  The shuffles behind them are of no more use and are deleted
+    once the table is written.
     """
     spark = df.sparkSession
     path = shared_folder(spark, purpose)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
