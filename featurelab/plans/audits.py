@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.columns import is_plain_decimal, period_suffix
 from featurelab.operators.freshness import refresh_plan, stale_by_age, stale_by_period, tracked_frame
-from featurelab.operators.sizing import broadcast_if_small
+from featurelab.operators.sizing import broadcast_if_small, group_rare_repeats
 from featurelab.operators.temporal import period_lookup
 from featurelab.plans.model_input import DAILY_TABLES, TERMLY_TABLES
 from featurelab.sources.sinks import output_root, replace_table, write_keyed
@@ -79,7 +79,7 @@ def calendar_check(calendar: DataFrame) -> DataFrame:
 
 def duplicate_counts(name: str, df: DataFrame) -> DataFrame:
     """Rows, distinct rows (NULL equal to NULL) and extra copies of one table."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    per_row = group_rare_repeats(df, *df.columns).agg(F.count(F.lit(1)).alias("__n"))
     return per_row.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),

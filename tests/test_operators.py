@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.columns import parse_decimal_text, threshold_flags
 from featurelab.operators.assembly import auto_key_join, feature_columns
+from featurelab.operators.sizing import group_rare_repeats
 from featurelab.operators.temporal import asof_join, mapped_asof_join, period_lookup, prior_mean
 
 PERIODS = ["201010", "201020", "201030", "201110", "201120", "201210"]
@@ -225,3 +226,15 @@ def test_merging_nothing_gives_no_grades(spark, out_dir):
     from featurelab.sources.tables import ddl_schema
 
     assert merge_loads(spark, spark.createDataFrame([], ddl_schema("term_gpa")), out_dir).count() == 0
+
+
+def test_rare_repeats_are_grouped_a_bounded_number_of_rows_at_a_time(spark, out_dir):
+    """More rows make more tasks, not larger ones, and rows that are equal, nulls included, still meet."""
+    rows = spark.range(4000).selectExpr("id % 3900 AS person", "nullif(id % 2, 1) AS half")
+    rows.unionByName(rows.limit(100)).write.parquet(f"{out_dir}/rows")
+    stored = spark.read.parquet(f"{out_dir}/rows")
+    counts = group_rare_repeats(stored, "person", "half", rows=500).agg(F.count(F.lit(1)).alias("n"))
+    sizes = [len(part) for part in counts.rdd.glom().collect()]
+    assert len(sizes) == 9 and max(sizes) < 1000
+    plain = stored.groupBy("person", "half").agg(F.count(F.lit(1)).alias("n"))
+    assert counts.exceptAll(plain).isEmpty() and counts.count() == plain.count()
