@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.columns import parse_decimal_text
 from featurelab.operators.assembly import KEY_CANDIDATES, FeatureTable, assemble_features, join_keys
+from featurelab.operators.sizing import group_rare_repeats
 from featurelab.plans.labels import outcome_labels
 from featurelab.plans.model_input import DEFAULT_AS_OF, DEFAULT_SCHEMA, BuildStopped
 from featurelab.sources.sinks import output_root, replace_table, write_snapshot
@@ -30,7 +31,8 @@ SHORT_NAMES = {"person_uid": "person", "academic_period": "period", "course_iden
 def course_grades(labels: DataFrame, subjects: DataFrame) -> DataFrame:
     """Sum and number of known GPAs per labelled person, entry period and transcript subject."""
     entries = labels.select("person_uid", F.col("profile_academic_period").alias("academic_period")).distinct()
-    courses = subjects.groupBy("person_uid", F.col("subject").alias("course_identification")).agg(
+    subjects = subjects.withColumnRenamed("subject", "course_identification")
+    courses = group_rare_repeats(subjects, "person_uid", "course_identification", within="person_uid").agg(
         F.sum(parse_decimal_text("gpa")).alias("total"), F.count(parse_decimal_text("gpa")).alias("known")
     )
     return entries.join(courses, "person_uid")
@@ -40,7 +42,8 @@ def mean_grades(grades: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The mean known GPA per value of ``keys``, in a column named after them; NULL if none is known."""
     total, known = F.sum("total"), F.sum("known")
     name = "_".join(["mean", *[SHORT_NAMES[k] for k in keys]])
-    return grades.groupBy(*keys).agg(F.when(known > 0, total.cast("double") / known).alias(name))
+    grouped = group_rare_repeats(grades, *keys, within="person_uid") if "person_uid" in keys else grades.groupBy(*keys)
+    return grouped.agg(F.when(known > 0, total.cast("double") / known).alias(name))
 
 
 def own_key_check(tables: Sequence[FeatureTable]) -> DataFrame:
