@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featurelab.llm import ngram_join
+from featurelab.llm.bit_filter import bit_filter
 from featurelab.llm.ngram_join import near_duplicates
 
 
@@ -43,3 +44,12 @@ def test_very_long_near_copies(spark, apart):
     linked = [100 * len(grams[0] & g) >= 90 * len(grams[0] | g) for g in grams]
     assert got == {i: 0 if linked[i] else i for i in range(4)}
     assert linked == [True, *[apart == 800] * 3]
+
+
+def test_elements_of_a_single_document_stay_where_they_are(spark):
+    shared, own = range(50), [(doc, 1_000 * (doc + 1) + k) for doc in range(2) for k in range(900)]
+    elements = spark.createDataFrame([(doc, k) for doc in range(2) for k in shared] + own, "doc long, element long")
+    counts = elements.groupBy("element").count().where("count > 1")
+    kept = {tuple(r) for r in ngram_join._held(elements, bit_filter(counts, "element")).collect()}
+    assert kept >= {(doc, k) for doc in range(2) for k in shared}
+    assert len(kept) < 100 + len(own) // 5
