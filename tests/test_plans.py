@@ -8,7 +8,7 @@ from featurelab.plans.core_gpa import core_gpa_feature
 from featurelab.plans.demographics import demographic_features
 from featurelab.plans.labels import outcome_labels
 from featurelab.plans.model_input import SOURCE_GROUPS, assemble_model_input
-from featurelab.plans.school_history import SchoolHistory
+from featurelab.plans.school_history import SchoolHistory, first_term_history, level_history
 from featurelab.sources.tables import SourceTables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -57,6 +57,11 @@ def test_scans_read_only_needed_columns(tables):
     assert "school_gpa" not in plan
 
 
+def test_grades_are_read_once_for_all_levels(tables):
+    history = first_term_history(SchoolHistory(tables).latest, tables.term_gpa, tables.school_cluster, carry=["activity_date"])
+    assert _plan(level_history(history)).count("term_gpa.parquet") == 1
+
+
 def test_changing_grades_of_a_period_changes_no_earlier_feature(spark, tables):
     base = SchoolHistory(tables).features()
     cut = "201810"
