@@ -8,6 +8,8 @@ grades loaded before its own term started.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,12 +44,14 @@ def sums_by_first_start(history: DataFrame, calendar: DataFrame) -> DataFrame:
     entry period.  The calendar has a few terms a year, so its dates are held in the plan.
     """
     starts = sorted({row.start_date for row in calendar.select("start_date").distinct().collect() if row.start_date})
-    later = F.filter(F.array(*[F.lit(day) for day in starts]).cast("array<date>"), lambda day: F.col("activity_date") < day)
-    rows = level_history(history.withColumn("known_from", F.array_min(later)).where("known_from is not null"), carry=["known_from"])
+    later = reduce(lambda found, day: found.when(F.col("activity_date") < F.lit(day), F.lit(day)), starts, F.when(F.lit(False), F.lit(None).cast("date")))
+    rows = level_history(history.withColumn("known_from", later).where("known_from is not null"), carry=["known_from"])
     keys = [LEVEL, GROUP, PERIOD]
-    sums = rows.groupBy(*keys, "known_from").agg(F.sum("first_term_gpa").alias("total"), F.count("first_term_gpa").alias("known"))
-    firsts = rows.groupBy(*keys, "person_uid").agg(F.min("known_from").alias("known_from"))
-    return sums.join(firsts.groupBy(*keys, "known_from").agg(F.count(F.lit(1)).alias("persons")), [*keys, "known_from"], "left")
+    # A person is new with the first of their rows; the others add grades only.
+    number = F.row_number().over(Window.partitionBy(*keys, "person_uid").orderBy("known_from"))
+    return rows.withColumn("number", number).groupBy(*keys, "known_from").agg(
+        F.sum("first_term_gpa").alias("total"), F.count("first_term_gpa").alias("known"), F.count_if(F.col("number") == 1).alias("persons")
+    )
 
 
 def prior_means_at_start(points: DataFrame, sums: DataFrame, above: int = MIN_PRIOR_STUDENTS) -> DataFrame:

@@ -8,6 +8,7 @@ from featurelab.plans.core_gpa import core_gpa_feature
 from featurelab.plans.demographics import demographic_features
 from featurelab.plans.labels import outcome_labels
 from featurelab.plans.model_input import SOURCE_GROUPS, assemble_model_input
+from featurelab.plans.point_in_time import sums_by_first_start
 from featurelab.plans.school_history import SchoolHistory, first_term_history, level_history
 from featurelab.sources.tables import SourceTables
 
@@ -62,6 +63,11 @@ def test_grades_are_read_once_for_all_levels(tables):
     assert _plan(level_history(history)).count("term_gpa.parquet") == 1
 
 
+def test_grades_are_read_once_for_sums_by_term_start(tables):
+    history = first_term_history(SchoolHistory(tables).latest, tables.term_gpa, tables.school_cluster, carry=["activity_date"])
+    assert _plan(sums_by_first_start(history, tables.academic_calendar)).count("term_gpa.parquet") == 1
+
+
 def test_changing_grades_of_a_period_changes_no_earlier_feature(spark, tables):
     base = SchoolHistory(tables).features()
     cut = "201810"
