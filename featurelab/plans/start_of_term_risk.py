@@ -8,11 +8,14 @@ so a score is what advisers could have had on that day.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from featurelab.functions.columns import nullable_label
 from featurelab.operators.cohorts import cohort_filter
@@ -27,6 +30,8 @@ from featurelab.sources.tables import SourceTables
 
 #: Ranges of scores that are ranked apart, so that no task ranks a whole group.
 SCORE_RANGES = 1024
+#: Each model in training keeps its rows in executor memory, or on disk.
+MODELS_AT_ONCE = 3
 
 
 def known_outcomes(t: SourceTables) -> DataFrame:
@@ -46,14 +51,20 @@ def examples(t: SourceTables, first_period: str = SPLIT_PERIOD) -> DataFrame:
     return with_features_at_start(outcomes.unionByName(entrants, allowMissingColumns=True), SchoolHistory(t))
 
 
-def model_at_start(rows: DataFrame, period: str, start: dt.date) -> PipelineModel | None:
+def features_first_known(rows: DataFrame) -> list[Row]:
+    """Per period of the rows to learn from, the first day on which a row with each feature was loaded."""
+    seen = feature_frame(rows.where(~F.col("entrant")))
+    day = F.to_date("activity_date")
+    return seen.groupBy(PERIOD).agg(*[F.min(F.when(F.col(f"__x_{c}").isNotNull(), day)).alias(c) for c in MODEL_FEATURES]).where(F.col(PERIOD).isNotNull()).collect()
+
+
+def model_at_start(rows: DataFrame, first_known: Sequence[Row], period: str, start: dt.date) -> PipelineModel | None:
     """The model for entrants of ``period``: learns from earlier terms, and from grades loaded before ``start``.
 
-    Features that no row has are left out.  Without any row there is no model.
+    Features that no such row has, by ``features_first_known``, are left out.  Without any row there is no model.
     """
+    features = [c for c in MODEL_FEATURES if any(r[c] and r[c] < start for r in first_known if r[PERIOD] < period)]
     train = rows.where(~F.col("entrant") & (F.col(PERIOD) < period) & (F.col("activity_date") < F.lit(start)))
-    known = feature_frame(train).agg(F.count(F.lit(1)).alias("rows"), *[F.count(f"__x_{c}").alias(c) for c in MODEL_FEATURES]).first()
-    features = [c for c in MODEL_FEATURES if known[c]]
     return train_probation_model(train, features) if features else None
 
 
@@ -61,20 +72,26 @@ def start_of_term_risk_scores(rows: DataFrame, calendar: DataFrame, out_root: st
     """Each entrant of ``rows`` (see ``examples``) with a score, by the saved model of their entry period.
 
     The score is NULL where the calendar has no start for the period, or where
-    nothing was known by then.  There are a few entry periods a year, and a model for each.
+    nothing was known by then.  There are a few entry periods a year, and a model
+    for each.  Training is many short jobs, so a few models train at a time.
     """
     entrants = rows.where("entrant")
     starts = calendar.select(F.col("academic_period").alias(PERIOD), "start_date")
-    parts = [entrants.limit(0).select("person_uid", PERIOD, F.lit(None).cast("double").alias("probation_score"))]
-    for period, start in entrants.select(PERIOD).distinct().join(starts, PERIOD, "left").orderBy(PERIOD).collect():
+    first_known = features_first_known(rows)
+
+    def scores(period: str, start: dt.date | None) -> DataFrame:
         own = entrants.where(F.col(PERIOD) == period)
-        model = model_at_start(rows, period, start) if start else None
-        if model:
-            model.save(new_version(out_root, "models", f"start_of_term_risk_{period}"))
-            parts.append(score_probation(model, own))
-        else:
-            parts.append(own.select("person_uid", PERIOD, F.lit(None).cast("double").alias("probation_score")))
-    return reduce(DataFrame.unionByName, parts).withColumnRenamed(PERIOD, "entry_period")
+        model = model_at_start(rows, first_known, period, start) if start else None
+        if not model:
+            return own.select("person_uid", PERIOD, F.lit(None).cast("double").alias("probation_score"))
+        model.save(new_version(out_root, "models", f"start_of_term_risk_{period}"))
+        return score_probation(model, own)
+
+    periods = entrants.select(PERIOD).distinct().join(starts, PERIOD, "left").orderBy(PERIOD).collect()
+    with ThreadPool(MODELS_AT_ONCE) as pool:
+        parts = pool.starmap(inheritable_thread_target(rows.sparkSession)(scores), periods)
+    none = entrants.limit(0).select("person_uid", PERIOD, F.lit(None).cast("double").alias("probation_score"))
+    return reduce(DataFrame.unionByName, parts, none).withColumnRenamed(PERIOD, "entry_period")
 
 
 def area_under_curve(scored: DataFrame, group: str, score: str, outcome: str) -> DataFrame:

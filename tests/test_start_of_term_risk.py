@@ -3,13 +3,16 @@
 Rows built here are made up.
 """
 
+import datetime as dt
 import itertools
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import duck_connection
 from conftest import data_dir
+from featurelab.plans import start_of_term_risk
 from featurelab.plans.labels import outcome_labels
 from featurelab.plans.point_in_time import school_features_at_start
 from featurelab.plans.rules import DEMOGRAPHIC_INDICATORS
@@ -77,3 +80,27 @@ def test_grades_loaded_after_the_start_change_no_baseline(spark):
     one, other = [school_features_at_start(rows, SchoolHistory(t)) for t in (before, after)]
     assert one.where("hs_inst_gpa is not null").count() > 0
     assert one.exceptAll(other).count() == 0 and other.exceptAll(one).count() == 0
+
+
+def learning_rows(spark, rows):
+    """Rows of person, period, whether to score, load time and school baseline; all other features are unknown."""
+    df = spark.createDataFrame(rows, "person_uid long, profile_academic_period string, entrant boolean, activity_date timestamp, hs_inst_gpa double")
+    others = ("hs_gpa_vs_hs_inst_gpa_diff", "hs_core_gpa", "num_students_for_inst_gpa", *DEMOGRAPHIC_INDICATORS)
+    return df.select("*", *[F.lit(None).cast("double").alias(c) for c in others])
+
+
+def test_models_of_different_periods_train_at_the_same_time(spark, out_dir, monkeypatch):
+    rows = learning_rows(spark, [(1, "202210", True, None, None), (2, "202310", True, None, None)])
+    starts = [("202210", dt.date(2021, 8, 20)), ("202310", dt.date(2022, 8, 20))]
+    together = threading.Barrier(2, timeout=60)
+    # Ends without a model, and only when both periods have got here.
+    monkeypatch.setattr(start_of_term_risk, "model_at_start", lambda *_: together.wait() and None)
+    scores = start_of_term_risk.start_of_term_risk_scores(rows, spark.createDataFrame(starts, "academic_period string, start_date date"), out_dir)
+    assert sorted(map(tuple, scores.collect())) == [(1, "202210", None), (2, "202310", None)]
+
+
+def test_a_feature_is_known_from_its_first_load(spark):
+    days = [dt.datetime(2020, 1, 5, 9), dt.datetime(2020, 1, 3, 9), dt.datetime(2020, 1, 1, 9)]
+    rows = learning_rows(spark, [(1, "202010", False, days[0], 2.0), (2, "202010", False, days[1], 3.0), (3, "202010", False, days[2], None), (4, "202110", True, None, 2.5)])
+    found = start_of_term_risk.features_first_known(rows)
+    assert [(r.profile_academic_period, r.hs_inst_gpa, r.hs_core_gpa_4pt) for r in found] == [("202010", dt.date(2020, 1, 3), None)]
