@@ -64,10 +64,12 @@ def start_label_stream(
 
     A stream-static inner join: each arriving grade row pairs with the fixed
     qualifying profile rows, so the appended rows over all batches equal the
-    batch label table, however late a grade row arrives.
+    batch label table, however late a grade row arrives.  Both sides are
+    shuffled: a broadcast would gather the profile rows on the driver anew for
+    every batch.
     """
     grades = table_stream(spark, grades_landing, "term_gpa", files_per_batch)
-    return _file_sink(outcome_labels(profile, grades), sink, checkpoint, available_now)
+    return _file_sink(outcome_labels(profile.hint("merge"), grades), sink, checkpoint, available_now)
 
 
 def start_late_grade_alerts(

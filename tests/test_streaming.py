@@ -18,6 +18,7 @@ from featurelab.streaming.jobs import (
     current_grades,
     run_to_end,
     start_demographic_stream,
+    start_label_stream,
     start_term_gpa_upsert,
 )
 
@@ -70,6 +71,18 @@ def test_grade_upsert_stream_resumes_from_checkpoint(spark, out_dir):
     assert len(ChangeLog(spark, target).versions()) == 3
 
 
+def test_label_stream_gathers_no_profile_rows_on_the_driver(spark, out_dir, capsys):
+    landing, sink, ck = (os.path.join(out_dir, p) for p in ("landing", "labels", "ck"))
+    land(spark, landing, 0, "term_gpa", LOADS[0])
+    profile = spark.createDataFrame([], ddl_schema("student_profile"))
+    profile.write.parquet(os.path.join(out_dir, "profile"))
+    profile = spark.read.schema(profile.schema).parquet(os.path.join(out_dir, "profile"))
+    query = run_to_end(start_label_stream(spark, profile, f"{landing}/*", sink, ck))
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_replayed_batch_lands_once(spark, out_dir):
     log = ChangeLog(spark, os.path.join(out_dir, "log"))
     df = spark.createDataFrame([(1, 10), (2, 20)], "person_uid bigint, value int")
