@@ -19,7 +19,7 @@ from featurelab.llm.decontamination import find_contamination
 from featurelab.llm.fingerprints import signatures
 from featurelab.llm.language_id import identify_language, learn_profiles
 from featurelab.llm.line_dedup import dedup_lines
-from featurelab.llm.lm_scores import HALF, START, end_logs, first_parameters, follow_logs, forward, gradient, id_logs, ID_BITS, make_classes, make_counts, Model, run_keys, score_texts, SPELLED, unpack
+from featurelab.llm.lm_scores import HALF, START, end_logs, first_parameters, follow_logs, forward, gradient, id_logs, ID_BITS, make_classes, make_counts, Model, run_keys, score_texts, SPELLED, sum_by_class, unpack
 from featurelab.llm.ngram_join import near_duplicates
 from featurelab.llm.packing import WordTokens, pack, token_pieces
 from featurelab.llm.quality import score_quality, train_quality
@@ -192,6 +192,18 @@ def test_language_model_gradient_and_base_scores(spark):
         assert r.score < 0 and math.isfinite(r.score)
 
 
+def test_language_model_adds_rows_up_by_class_and_keeps_chances_finite():
+    rng = np.random.default_rng(2)
+    classes, rows = rng.integers(0, 9, 50), rng.normal(size=(50, 3))
+    total = np.ones((9, 3))
+    sum_by_class(classes, rows, total)
+    assert total == pytest.approx(1 + np.array([rows[classes == c].sum(axis=0) for c in range(9)]))
+    p = unpack(first_parameters())
+    p["mix"][:], p["out"][:, ::2], p["out"][:, 1::2] = 9, 9, -9
+    log_p, chances, sums, *_ = forward(p, np.zeros((START + 1, START), np.float32), rng.integers(0, START, (2, 2 * HALF)))
+    assert np.isfinite(chances).all() and np.exp(log_p) == pytest.approx(chances / sums[:, :, None], rel=1e-3)
+
+
 def test_language_model_learns_what_follows_what(spark):
     def text(k):
         # Made-up phrases whose words always come in the same order.
